@@ -441,3 +441,66 @@ def target_ranks(
     if layout.candidate_blocks > 1:
         ahead = ahead.groupBy("q_id", "c_id").agg(F.sum("ahead").alias("ahead"))
     return ahead.select("q_id", "c_id", (F.col("ahead") + 1).cast("int").alias("rank"))
+
+
+def grouped_top_k(
+    queries: DataFrame,
+    cands: DataFrame,
+    k: int,
+    metric: str = "dot",
+    rank: int | None = None,
+    query_block: int = DEFAULT_QUERY_BLOCK,
+    candidate_block: int = DEFAULT_CANDIDATE_BLOCK,
+) -> DataFrame:
+    """Top k per query, scoring each query only against candidates of the same group.
+
+    ``queries`` has ``id, features, grp`` (a query may appear in several
+    groups); ``cands`` has ``id, features, grp``.  Within a group both sides
+    are cut into blocks sized from the group's counts (one small row per
+    group), so a large group becomes many block pairs rather than one task.
+    Output ``(q_id, pos, c_id, score)`` merged over all of a query's groups.
+    """
+    spark = queries.sparkSession
+    if rank is None:
+        first = cands.select(F.size("features").alias("r")).limit(1).collect()
+        rank = first[0]["r"] if first else 1
+    q_counts = queries.groupBy("grp").agg(F.count(F.lit(1)).alias("_nq"))
+    c_counts = cands.groupBy("grp").agg(F.count(F.lit(1)).alias("_nc"))
+    shape = q_counts.join(c_counts, "grp").select(
+        "grp",
+        F.greatest(F.lit(1), F.ceil(F.col("_nq") / query_block)).cast("int").alias("_qb"),
+        F.greatest(F.lit(1), F.ceil(F.col("_nc") / candidate_block)).cast("int").alias("_cb"),
+    )
+    # One row per group: small enough to broadcast (groups are far fewer than rows).
+    shape = F.broadcast(shape)
+    cpacked = (
+        cands.join(shape, "grp")
+        .withColumn("csub", F.pmod(F.xxhash64("id"), F.col("_cb")).cast("int"))
+        .groupBy("grp", "csub")
+        .agg(F.array_sort(F.collect_list(F.struct("id", "features"))).alias("_c"))
+        .select(
+            "grp",
+            "csub",
+            F.transform("_c", lambda x: x["id"]).alias("c_ids"),
+            F.flatten(F.transform("_c", lambda x: x["features"])).alias("c_feats"),
+        )
+    )
+    qpacked = (
+        queries.join(shape, "grp")
+        .withColumn("qsub", F.pmod(F.xxhash64("id"), F.col("_qb")).cast("int"))
+        .groupBy("grp", "qsub", "_cb")
+        .agg(F.collect_list(F.struct("id", "features")).alias("_q"))
+        .select(
+            "grp",
+            F.transform("_q", lambda x: x["id"]).alias("q_ids"),
+            F.flatten(F.transform("_q", lambda x: x["features"])).alias("q_feats"),
+            F.explode(F.sequence(F.lit(0), F.col("_cb") - 1)).alias("csub"),
+        )
+    )
+    pairs = qpacked.join(cpacked, ["grp", "csub"])
+    partial = pairs.mapInPandas(top_k_kernel(rank, k, metric), _TOPK_SCHEMA)
+    # A query meets a candidate in at most one group, so no pair repeats.
+    nulls_last = F.when(F.isnan("score"), None).otherwise(F.col("score")).desc_nulls_last()
+    w = Window.partitionBy("q_id").orderBy(nulls_last, F.col("c_id").asc())
+    merged = partial.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
+    return merged.select("q_id", F.col("pos").cast("int").alias("pos"), "c_id", _norm_nan_to_null("score").alias("score"))

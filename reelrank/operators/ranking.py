@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import cosine
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+
+from reelrank.functions.vectors import cosine, norm
 from reelrank.operators import blocks
 
 
@@ -96,6 +99,40 @@ def similar_films_all(film_factors: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def approx_similar_films_all(
+    film_factors: DataFrame, k: int = 10, clusters: int | None = None, probes: int | None = None, seed: int = 0
+) -> DataFrame:
+    """Approximate ``similar_films_all``: exact cosines, searched in a few clusters only.
+
+    Unit-length film vectors are clustered with k-means (``clusters``, by
+    default about the square root of the catalogue).  Each film is a candidate
+    in its nearest cluster and, as a query, looks in its ``probes`` nearest
+    clusters; the blocked scorer computes exact cosines inside each probed
+    cluster.  Work per query falls from the whole catalogue to ``probes``
+    clusters.  Zero vectors take no part.
+    """
+    vecs = film_factors.where(norm(F.col("features")) > 0).select(F.col("film_id").alias("id"), "features")
+    n = vecs.count()
+    c = clusters or max(1, int(round(n ** 0.5 / 2)))
+    p = min(c, probes or max(1, int(round(c ** 0.5 * 1.5))))
+    unit = vecs.select(
+        "id", "features", array_to_vector(F.transform("features", lambda x: x / norm(F.col("features")))).alias("_u")
+    )
+    model = KMeans(k=c, seed=seed, featuresCol="_u", maxIter=20).fit(unit)
+    centres = unit.sparkSession.createDataFrame(
+        [(i, [float(x) for x in v]) for i, v in enumerate(model.clusterCenters())], "id bigint, features array<float>"
+    )
+    nearest = blocks.top_k(vecs, centres, p, metric="cosine")
+    home = nearest.where(F.col("pos") == 1).select(F.col("q_id").alias("id"), F.col("c_id").alias("grp"))
+    probe = nearest.select(F.col("q_id").alias("id"), F.col("c_id").alias("grp"))
+    queries = probe.join(vecs, "id")
+    cands = home.join(vecs, "id")
+    out = blocks.grouped_top_k(queries, cands, k, metric="cosine")
+    return out.select(
+        F.col("q_id").alias("film_id"), F.col("pos").alias("rank"), F.col("c_id").alias("similar_film_id"), F.col("score").alias("similarity")
+    )
+
+
 def top_pair_cosine(member_factors: DataFrame, film_factors: DataFrame) -> DataFrame:
     """Per member: cosine of the top film with itself and with the second film."""
     top2 = recommend_top_k(member_factors, film_factors, 2)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import metrics, ranking, scoring
+from reelrank.operators import metrics, ranking, scoring, splits
 from reelrank.sources.tables import read_table
 
 
@@ -140,3 +140,14 @@ def apk_for_member(spark: SparkSession, base: str, member: int | None = None, k:
     ratings, mf, ff = _with_ratings(spark, base)
     member = _first_member(mf) if member is None else member
     return metrics.apk_for_member(ratings, mf, ff, member, k=k)
+
+
+def approx_similar_films_all(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return ranking.approx_similar_films_all(read_table(spark, base, "film_factors"), k=k)
+
+
+def holdout_ranking_evaluation(spark: SparkSession, base: str, k: int = 10, w: float = 0.8, seed: int = 0) -> DataFrame:
+    """Ranking metrics with the relevant films taken from a held-out hash split of the ratings."""
+    ratings, mf, ff = _with_ratings(spark, base)
+    test = splits.hash_fraction_split(ratings, w, seed).where("split = 'test'")
+    return metrics.ranking_summary(metrics.per_member_ranking(test, mf, ff, k), k)
