@@ -46,8 +46,9 @@ DEFAULT_CANDIDATE_BLOCK = 16384
 DEFAULT_QUERY_BLOCK = 256
 # Candidate blocks are broadcast only when all of them together stay below this.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-# Query rows scored together inside a task, bounding the score matrix held in memory.
-_CHUNK_CELLS = 4 * 1024 * 1024
+# Scores computed at once inside a task (query rows x block candidates); small
+# enough to stay in cache, which bounds the memory a task holds as well.
+_CHUNK_CELLS = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -152,10 +153,17 @@ def _matrix(flat, rank: int) -> np.ndarray:
 
 
 def _seq_dot(q: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """q @ c.T with products added first to last, matching Spark's dot."""
+    """q @ c.T with products added first to last, matching Spark's dot.
+
+    Callers pass a few query rows at a time, so the score matrix and the
+    product buffer stay in cache across the ``rank`` passes.
+    """
     s = np.multiply.outer(q[:, 0], c[:, 0])
+    tmp = np.empty_like(s)
+    ct = np.ascontiguousarray(c.T)
     for i in range(1, q.shape[1]):
-        s += np.multiply.outer(q[:, i], c[:, i])
+        np.multiply.outer(q[:, i], ct[i], out=tmp)
+        s += tmp
     return s
 
 
@@ -191,18 +199,15 @@ def _row_top_k(s: np.ndarray, k: int) -> np.ndarray:
     thr = vals.min(axis=1)
     greater = (key > thr[:, None]).sum(axis=1)
     equal = (key == thr[:, None]).sum(axis=1)
-    out = np.empty((m, k), dtype=np.int64)
-    for i in range(m):
-        if equal[i] > k - greater[i]:
-            # Ties at the threshold: keep the lowest indices among them.
-            above = np.flatnonzero(key[i] > thr[i])
-            at = np.flatnonzero(key[i] == thr[i])[: k - greater[i]]
-            chosen = np.concatenate([above, at])
-        else:
-            chosen = part[i]
-        order = np.lexsort((chosen, -key[i, chosen]))
-        out[i] = chosen[order]
-    return out
+    # Rows where entries tied at the threshold did not all fit: keep the lowest indices.
+    for i in np.flatnonzero(equal > k - greater):
+        above = np.flatnonzero(key[i] > thr[i])
+        at = np.flatnonzero(key[i] == thr[i])[: k - greater[i]]
+        part[i] = np.concatenate([above, at])
+    vals = np.take_along_axis(key, part, axis=1)
+    rows = np.repeat(np.arange(m), k)
+    order = np.lexsort((part.ravel(), -vals.ravel(), rows))
+    return part.ravel()[order].reshape(m, k)
 
 
 def _iter_blocks(batches, rank: int, with_targets: bool):
@@ -284,36 +289,42 @@ def ahead_kernel(rank: int, metric: str):
             cnorm = _seq_norm(c) if metric == "cosine" else None
             n = len(c_ids)
             step = max(1, _CHUNK_CELLS // max(1, n))
-            out_q, out_t, out_a = [], [], []
+            out_a = np.zeros(len(t_ids), dtype=np.int64)
+            # Where each target sits in this block, if it is one of its candidates.
+            pos = np.minimum(np.searchsorted(c_ids, t_ids), n - 1)
+            inside = c_ids[pos] == t_ids
             for lo in range(0, len(q_ids), step):
                 s = _scores(q[lo : lo + step], c, metric, cnorm)
+                order = np.argsort(s, axis=1, kind="stable")
+                srt = np.take_along_axis(s, order, axis=1)
                 for j in range(s.shape[0]):
                     a, b = offs[lo + j], offs[lo + j + 1]
                     if a == b:
                         continue
-                    row = s[j]
-                    tid = t_ids[a:b]
-                    tsc = t_scores[a:b]
-                    order = np.lexsort((-c_ids, row))  # score ascending, then id descending
-                    srt = row[order]
-                    lo_i = np.searchsorted(srt, tsc, side="left")
-                    hi_i = np.searchsorted(srt, tsc, side="right")
+                    row, tsc, tid = s[j], t_scores[a:b], t_ids[a:b]
+                    lo_i = np.searchsorted(srt[j], tsc, side="left")
+                    hi_i = np.searchsorted(srt[j], tsc, side="right")
                     ahead = n - hi_i
-                    # Equal scores: candidates with a lower id come first.
-                    for t in np.flatnonzero(hi_i > lo_i):
-                        ids_eq = c_ids[order[lo_i[t] : hi_i[t]]]
-                        ahead[t] += int(np.count_nonzero(ids_eq < tid[t]))
+                    ties = hi_i - lo_i
+                    # One equal score: compare that candidate's id with the target's.
+                    one = np.flatnonzero(ties == 1)
+                    if len(one):
+                        eq_id = c_ids[order[j, lo_i[one]]]
+                        ahead[one] += eq_id < tid[one]
+                    # Several equal scores: count the lower ids among them.
+                    for t in np.flatnonzero(ties > 1):
+                        ahead[t] += int(np.count_nonzero(c_ids[order[j, lo_i[t] : hi_i[t]]] < tid[t]))
                     # A target inside this block never counts against itself.
-                    pos = np.searchsorted(c_ids, tid)
-                    inside = (pos < n) & (c_ids[np.minimum(pos, n - 1)] == tid)
-                    if inside.any():
-                        own = row[np.minimum(pos, n - 1)]
-                        ahead -= (inside & (own > tsc)).astype(ahead.dtype)
-                    out_q.append(np.full(b - a, q_ids[lo + j], dtype=np.int64))
-                    out_t.append(tid)
-                    out_a.append(ahead.astype(np.int64))
-            if out_q:
-                yield pd.DataFrame({"q_id": np.concatenate(out_q), "c_id": np.concatenate(out_t), "ahead": np.concatenate(out_a)})
+                    own = inside[a:b] & (row[pos[a:b]] > tsc)
+                    out_a[a:b] = ahead - own
+            keep = np.diff(offs) > 0
+            yield pd.DataFrame(
+                {
+                    "q_id": np.repeat(q_ids, np.diff(offs)),
+                    "c_id": t_ids,
+                    "ahead": out_a,
+                }
+            ) if keep.any() else pd.DataFrame({"q_id": np.array([], np.int64), "c_id": np.array([], np.int64), "ahead": np.array([], np.int64)})
 
     return run
 
