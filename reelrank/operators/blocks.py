@@ -373,6 +373,7 @@ def top_k(
     rank: int | None = None,
     query_block: int = DEFAULT_QUERY_BLOCK,
     candidate_block: int = DEFAULT_CANDIDATE_BLOCK,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """The k best candidates per query as ``(q_id, pos, c_id, score)``.
 
@@ -380,7 +381,7 @@ def top_k(
     null scores (zero vectors) come last.  Inputs have ``id`` and ``features``.
     """
     n_q, n_c, rank, par = _sizes(queries, cands, rank)
-    layout = plan_layout(n_q, n_c, rank, par, query_block, candidate_block)
+    layout = plan_layout(n_q, n_c, rank, par, query_block, candidate_block, broadcast_limit)
     pairs = block_pairs(pack_queries(queries, layout), pack_candidates(cands, layout), layout)
     partial = pairs.mapInPandas(top_k_kernel(rank, k, metric), _TOPK_SCHEMA)
     if layout.candidate_blocks > 1:
@@ -398,6 +399,7 @@ def all_pairs(
     rank: int | None = None,
     query_block: int = DEFAULT_QUERY_BLOCK,
     candidate_block: int = DEFAULT_CANDIDATE_BLOCK,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Every (query, candidate) score as ``(q_id, c_id, score[, pos])``.
 
@@ -406,7 +408,7 @@ def all_pairs(
     numpy sort; otherwise a window per query ranks the merged rows.
     """
     n_q, n_c, rank, par = _sizes(queries, cands, rank)
-    layout = plan_layout(n_q, n_c, rank, par, query_block, candidate_block)
+    layout = plan_layout(n_q, n_c, rank, par, query_block, candidate_block, broadcast_limit)
     pairs = block_pairs(pack_queries(queries, layout), pack_candidates(cands, layout), layout)
     single = layout.candidate_blocks == 1
     scored = pairs.mapInPandas(all_pairs_kernel(rank, metric, with_rank and single), _TOPK_SCHEMA)
@@ -427,6 +429,7 @@ def target_ranks(
     rank: int | None = None,
     query_block: int = DEFAULT_QUERY_BLOCK,
     candidate_block: int = DEFAULT_CANDIDATE_BLOCK,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """1-based rank of given (query, candidate) pairs in the query's full ranking.
 
@@ -437,7 +440,7 @@ def target_ranks(
     Output ``(q_id, c_id, rank)``.
     """
     n_q, n_c, rank, par = _sizes(queries, cands, rank)
-    layout = plan_layout(n_q, n_c, rank, par, query_block, candidate_block)
+    layout = plan_layout(n_q, n_c, rank, par, query_block, candidate_block, broadcast_limit)
     per_query = targets.groupBy("q_id").agg(
         F.collect_list(F.struct("c_id", "score")).alias("_t")
     )
