@@ -295,8 +295,7 @@ def ahead_kernel(rank: int, metric: str):
             inside = c_ids[pos] == t_ids
             for lo in range(0, len(q_ids), step):
                 s = _scores(q[lo : lo + step], c, metric, cnorm)
-                order = np.argsort(s, axis=1, kind="stable")
-                srt = np.take_along_axis(s, order, axis=1)
+                srt = np.sort(s, axis=1)
                 for j in range(s.shape[0]):
                     a, b = offs[lo + j], offs[lo + j + 1]
                     if a == b:
@@ -304,19 +303,17 @@ def ahead_kernel(rank: int, metric: str):
                     row, tsc, tid = s[j], t_scores[a:b], t_ids[a:b]
                     lo_i = np.searchsorted(srt[j], tsc, side="left")
                     hi_i = np.searchsorted(srt[j], tsc, side="right")
-                    ahead = n - hi_i
-                    ties = hi_i - lo_i
-                    # One equal score: compare that candidate's id with the target's.
-                    one = np.flatnonzero(ties == 1)
-                    if len(one):
-                        eq_id = c_ids[order[j, lo_i[one]]]
-                        ahead[one] += eq_id < tid[one]
-                    # Several equal scores: count the lower ids among them.
-                    for t in np.flatnonzero(ties > 1):
-                        ahead[t] += int(np.count_nonzero(c_ids[order[j, lo_i[t] : hi_i[t]]] < tid[t]))
-                    # A target inside this block never counts against itself.
-                    own = inside[a:b] & (row[pos[a:b]] > tsc)
-                    out_a[a:b] = ahead - own
+                    own_pos = pos[a:b]
+                    mine = inside[a:b]
+                    own_score = row[own_pos]
+                    # Candidates scoring strictly higher; the target itself never counts.
+                    ahead = (n - hi_i) - (mine & (own_score > tsc))
+                    # Equal scores other than the target itself: lower ids come first.
+                    others = (hi_i - lo_i) - (mine & (own_score == tsc))
+                    for t in np.flatnonzero(others > 0):
+                        eq = c_ids[row == tsc[t]]
+                        ahead[t] += int(np.count_nonzero(eq < tid[t]))
+                    out_a[a:b] = ahead
             keep = np.diff(offs) > 0
             yield pd.DataFrame(
                 {

@@ -64,21 +64,21 @@ def relevant_ranks(relevant: DataFrame, member_factors: DataFrame, film_factors:
     factors are left out; a relevant film without factors gets a null rank.
     Output ``(member_id, film_id, rank)``, one row per distinct pair.
     """
-    pairs = relevant.select("member_id", "film_id").distinct().join(
-        member_factors.select("member_id", F.col("features").alias("_mf")), "member_id"
+    pairs = (
+        relevant.select("member_id", "film_id")
+        .distinct()
+        .join(member_factors.select("member_id", F.col("features").alias("_mf")), "member_id")
+        .join(film_factors.select("film_id", F.col("features").alias("_ff")), "film_id", "left")
     )
-    with_film = pairs.join(film_factors.select("film_id", F.col("features").alias("_ff")), "film_id", "left")
-    targets = with_film.where(F.col("_ff").isNotNull()).select(
+    targets = pairs.where(F.col("_ff").isNotNull()).select(
         F.col("member_id").alias("q_id"), F.col("film_id").alias("c_id"), dot(F.col("_mf"), F.col("_ff")).alias("score")
     )
-    queries = member_factors.join(relevant.select("member_id").distinct(), "member_id", "left_semi").select(
-        F.col("member_id").alias("id"), "features"
-    )
+    queries = member_factors.select(F.col("member_id").alias("id"), "features")
     cands = film_factors.select(F.col("film_id").alias("id"), "features")
     ranks = blocks.target_ranks(queries, cands, targets).select(
         F.col("q_id").alias("member_id"), F.col("c_id").alias("film_id"), "rank"
     )
-    return with_film.select("member_id", "film_id").join(ranks, ["member_id", "film_id"], "left")
+    return pairs.select("member_id", "film_id").join(ranks, ["member_id", "film_id"], "left")
 
 
 def ranked_vs_relevant(ratings: DataFrame, member_factors: DataFrame, film_factors: DataFrame) -> DataFrame:
@@ -102,25 +102,21 @@ def per_member_ranking(relevant: DataFrame, member_factors: DataFrame, film_fact
     are relevant films at rank r; h(r) is the number of hits at ranks up to r.
     """
     ranks = relevant_ranks(relevant, member_factors, film_factors)
-    n = ranks.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
-    hits = ranks.where(F.col("rank").isNotNull())
-    h = F.row_number().over(Window.partitionBy("member_id").orderBy("rank"))
-    hits = hits.withColumn("h", h)
+    # Films without factors sort last and are never hits; h numbers the hits by rank.
+    h = F.row_number().over(Window.partitionBy("member_id").orderBy(F.col("rank").asc_nulls_last()))
     r = F.col("rank").cast("double")
-    in_k = F.col("rank") <= k
-    sums = hits.groupBy("member_id").agg(
-        F.sum(F.when(in_k, F.col("h") / r).otherwise(0.0)).alias("ap_k_sum"),
-        F.sum(F.when(in_k, 1).otherwise(0)).alias("hits_k"),
-        F.sum(F.col("h") / r).alias("ap_sum"),
-        F.sum(F.when(in_k, 1.0 / F.log2(r + 1.0)).otherwise(0.0)).alias("dcg_k"),
-    )
-    return n.join(sums, "member_id", "left").select(
-        "member_id",
-        "n",
-        F.coalesce("ap_k_sum", F.lit(0.0)).alias("ap_k_sum"),
-        F.coalesce("hits_k", F.lit(0)).alias("hits_k"),
-        F.coalesce("ap_sum", F.lit(0.0)).alias("ap_sum"),
-        F.coalesce("dcg_k", F.lit(0.0)).alias("dcg_k"),
+    hit = F.col("rank").isNotNull()
+    in_k = hit & (F.col("rank") <= k)
+    return (
+        ranks.withColumn("h", h)
+        .groupBy("member_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(in_k, F.col("h") / r).otherwise(0.0)).alias("ap_k_sum"),
+            F.sum(F.when(in_k, 1).otherwise(0)).alias("hits_k"),
+            F.sum(F.when(hit, F.col("h") / r).otherwise(0.0)).alias("ap_sum"),
+            F.sum(F.when(in_k, 1.0 / F.log2(r + 1.0)).otherwise(0.0)).alias("dcg_k"),
+        )
     )
 
 
