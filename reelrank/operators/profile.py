@@ -170,3 +170,53 @@ def film_genres(films: DataFrame, genres: DataFrame) -> DataFrame:
     return flags.join(F.broadcast(genres), "genre_id").select(
         "film_id", F.col("genre_id").cast("int").alias("genre_id"), "genre"
     )
+
+
+def genre_rating_summary(films: DataFrame, genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre: films flagged with it, their valid ratings (1-5), distinct raters and mean rating.
+
+    A film counts under each of its genres.  Ratings are first reduced to one
+    row per (film, member) with a count and a sum, so a hot film or member
+    costs one row per map task before the genre join.
+    """
+    fg = film_genres(films, genres)
+    per_film_member = _valid(ratings).groupBy("film_id", "member_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")
+    )
+    films_per_genre = fg.groupBy("genre_id", "genre").agg(F.count(F.lit(1)).alias("films"))
+    rated = fg.join(per_film_member, "film_id").groupBy("genre_id").agg(
+        F.sum("_n").alias("ratings"),
+        F.countDistinct("member_id").alias("raters"),
+        (F.sum("_s") / F.sum("_n")).alias("mean_rating"),
+    )
+    return films_per_genre.join(rated, "genre_id", "left").select(
+        F.col("genre_id").cast("int").alias("genre_id"),
+        "genre",
+        F.col("films").cast("bigint").alias("films"),
+        F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"),
+        F.coalesce("raters", F.lit(0)).cast("bigint").alias("raters"),
+        "mean_rating",
+    )
+
+
+def member_activity(ratings: DataFrame) -> DataFrame:
+    """Per member with valid ratings (1-5, known time): first and last time, ratings, films, mean."""
+    valid = ratings.where(F.col("rating").between(1, 5) & F.col("ts").isNotNull())
+    return valid.groupBy("member_id").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("ratings"),
+        F.countDistinct("film_id").alias("films"),
+        F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+    )
+
+
+def ratings_per_day(ratings: DataFrame) -> DataFrame:
+    """Valid ratings (1-5, positive time) per UTC calendar day of their time, by day."""
+    valid = ratings.where(F.col("rating").between(1, 5) & (F.col("ts") > 0))
+    day = F.to_date(F.from_unixtime(F.col("ts"), "yyyy-MM-dd"))
+    return (
+        valid.groupBy(day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("ratings"), F.avg(F.col("rating").cast("double")).alias("mean_rating"))
+        .orderBy("day")
+    )

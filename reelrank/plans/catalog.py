@@ -69,3 +69,17 @@ def latest_rating_per_pair(spark: SparkSession, base: str) -> DataFrame:
 
 def to_interactions(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.to_interactions(read_table(spark, base, "film_ratings"))
+
+
+def genre_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    return profile.genre_rating_summary(
+        read_table(spark, base, "films"), read_table(spark, base, "genres"), read_table(spark, base, "film_ratings")
+    )
+
+
+def member_activity(spark: SparkSession, base: str) -> DataFrame:
+    return profile.member_activity(read_table(spark, base, "film_ratings"))
+
+
+def ratings_per_day(spark: SparkSession, base: str) -> DataFrame:
+    return profile.ratings_per_day(read_table(spark, base, "film_ratings"))

@@ -1,12 +1,8 @@
 import os
-import sys
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from reelrank.session import local_session  # noqa: E402
+from reelrank.session import local_session
 
 
 def data_dir(scale: str) -> str:
