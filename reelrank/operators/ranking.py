@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 
 from reelrank.functions.vectors import cosine, norm
 from reelrank.operators import blocks
+from reelrank.session import checkpoint_dir
 
 
 def _as_vectors(factors: DataFrame, key: str) -> DataFrame:
@@ -118,11 +119,13 @@ def approx_similar_films_all(
     unit = vecs.select(
         "id", "features", array_to_vector(F.transform("features", lambda x: x / norm(F.col("features")))).alias("_u")
     )
-    model = KMeans(k=c, seed=seed, featuresCol="_u", maxIter=20).fit(unit)
+    model = KMeans(k=c, seed=seed, featuresCol="_u", maxIter=10).fit(unit)
     centres = unit.sparkSession.createDataFrame(
         [(i, [float(x) for x in v]) for i, v in enumerate(model.clusterCenters())], "id bigint, features array<float>"
     )
-    nearest = blocks.top_k(vecs, centres, p, metric="cosine")
+    # Each film's nearest clusters feed both sides below: checkpoint them once.
+    checkpoint_dir(vecs.sparkSession)
+    nearest = blocks.top_k(vecs, centres, p, metric="cosine").checkpoint(eager=True)
     home = nearest.where(F.col("pos") == 1).select(F.col("q_id").alias("id"), F.col("c_id").alias("grp"))
     probe = nearest.select(F.col("q_id").alias("id"), F.col("c_id").alias("grp"))
     queries = probe.join(vecs, "id")
