@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelrank.functions.vectors import dot
+from reelrank.functions.vectors import dot, factor_rank
 from reelrank.operators import blocks
 from reelrank.operators.scoring import actual_vs_predicted
 
@@ -71,7 +71,7 @@ def relevant_ranks(relevant: DataFrame, member_factors: DataFrame, film_factors:
         .join(film_factors.select("film_id", F.col("features").alias("_ff")), "film_id", "left")
     )
     targets = pairs.where(F.col("_ff").isNotNull()).select(
-        F.col("member_id").alias("q_id"), F.col("film_id").alias("c_id"), dot(F.col("_mf"), F.col("_ff")).alias("score")
+        F.col("member_id").alias("q_id"), F.col("film_id").alias("c_id"), dot(F.col("_mf"), F.col("_ff"), factor_rank(film_factors)).alias("score")
     )
     queries = member_factors.select(F.col("member_id").alias("id"), "features")
     cands = film_factors.select(F.col("film_id").alias("id"), "features")

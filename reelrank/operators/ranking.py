@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
-from reelrank.functions.vectors import cosine, norm
+from reelrank.functions.vectors import cosine, factor_rank, norm
 from reelrank.operators import blocks
 from reelrank.session import checkpoint_dir
 
@@ -147,6 +147,7 @@ def top_pair_cosine(member_factors: DataFrame, film_factors: DataFrame) -> DataF
         )
         .where(F.col("second_film_id").isNotNull())
     )
+    rank = factor_rank(film_factors)
     f1 = film_factors.select(F.col("film_id").alias("first_film_id"), F.col("features").alias("_a"))
     f2 = film_factors.select(F.col("film_id").alias("second_film_id"), F.col("features").alias("_b"))
     return (
@@ -156,7 +157,7 @@ def top_pair_cosine(member_factors: DataFrame, film_factors: DataFrame) -> DataF
             "member_id",
             "first_film_id",
             "second_film_id",
-            cosine(F.col("_a"), F.col("_a")).alias("self_cosine"),
-            cosine(F.col("_a"), F.col("_b")).alias("pair_cosine"),
+            cosine(F.col("_a"), F.col("_a"), rank=rank).alias("self_cosine"),
+            cosine(F.col("_a"), F.col("_b"), rank=rank).alias("pair_cosine"),
         )
     )

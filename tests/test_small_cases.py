@@ -213,3 +213,13 @@ def test_catalog_lines_reasons(spark):
     assert [got[i + 1].reason for i in range(len(lines))] == [None, "blank", "header", "bad_id", "field_count", "bad_flag", None]
     assert got[1].video_release_date is None and got[1].genre_flags == [0] * 18 + [1]
     assert got[7].title == '"Open (1990)' and got[7].url is None
+
+
+def test_vector_length_must_match_rank(spark):
+    from reelrank.operators import scoring
+
+    ratings = spark.createDataFrame([(1, 10, 4, 0), (1, 20, 3, 0)], RATINGS)
+    mf = spark.createDataFrame([(1, [1.0, 2.0])], FACTORS_M)
+    ff = spark.createDataFrame([(10, [1.0, 1.0]), (20, [1.0, 1.0, 1.0])], FACTORS_F)
+    with pytest.raises(Exception, match="length differs"):
+        scoring.predict_pairs(ratings, mf, ff).collect()
