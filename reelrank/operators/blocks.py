@@ -349,11 +349,12 @@ _AHEAD_SCHEMA = T.StructType(
 
 
 def _sizes(queries: DataFrame, cands: DataFrame, rank: int | None):
+    """Row counts of both sides and the vector length, in two small jobs."""
     n_q = queries.count()
-    n_c = cands.count()
+    c = cands.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("r")).first()
+    n_c = c["n"]
     if rank is None:
-        first = cands.select(F.size("features").alias("r")).limit(1).collect()
-        rank = first[0]["r"] if first else 1
+        rank = c["r"] or 1
     par = queries.sparkSession.sparkContext.defaultParallelism
     return n_q, n_c, rank, par
 
