@@ -30,16 +30,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage that
     every executor can reach.  Only when the session has none (a local run or a
-    test) is a fresh local folder taken and set.
+    test) is a fresh local folder taken as the checkpoint folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = current.get() if current.isDefined() else None
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to shared storage that every executor can reach")
-        current = tempfile.mkdtemp(prefix="reelrank-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-ckpt-"))
+        current = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
