@@ -266,3 +266,13 @@ def upserted_ratings(spark: SparkSession, ratings: DataFrame, root: str) -> Data
     maximum, so the result does not depend on batch boundaries or replays.
     """
     return upsert_ratings(ratings, events(spark, root))
+
+
+def compact_ratings(spark: SparkSession, ratings: DataFrame, root: str, path: str) -> DataFrame:
+    """Write the ratings table with all streamed events merged in, and return it.
+
+    The written table can serve as the next base; re-running over the same
+    events writes the same rows.
+    """
+    upserted_ratings(spark, ratings, root).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
