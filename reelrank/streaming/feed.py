@@ -5,7 +5,7 @@ them with the file source (``maxFilesPerTrigger`` files per micro-batch) and
 hands every micro-batch to ``FeedSink``, which writes, under one root folder:
 
 ``events/``      accepted events, each ``(member, film, rating, ts)`` once, with
-                 its earliest arrival; partitioned by ``batch_id`` and 30-day period
+                 its earliest arrival; partitioned by 30-day period, then ``batch_id``
 ``quarantine/``  rejected lines with the reason
 ``late/``        events that arrived more than ``late_after`` seconds after ts
 ``ratings/``     running count per rating value (one small snapshot per batch)
@@ -14,12 +14,14 @@ hands every micro-batch to ``FeedSink``, which writes, under one root folder:
 ``marks/``       the greatest event time seen so far (one number per batch)
 
 Exactly once: the streaming checkpoint records which files form each batch;
-every output of batch ``N`` is written to ``.../batch_id=N`` in overwrite
-mode, and de-duplication only looks at batches before ``N``.  A batch that is
+every output of batch ``N`` is written to its own ``batch_id=N`` folders in
+overwrite mode (dynamic partition overwrite for the event store), and
+de-duplication only looks at batches before ``N``.  A batch that is
 re-run after a failure therefore replaces its own output and nothing else.
 
-De-duplication against earlier batches reads only the event periods present in
-the batch (partition pruning), so its cost follows the batch, not the table.
+De-duplication against earlier batches lists and reads only the folders of the
+event periods present in the batch, so its cost follows the batch's periods,
+not the whole table.
 Hourly windows drop events that are too late: an event counts when its ts is
 at least ``M - lateness_limit``, with ``M`` the greatest ts of all files that
 arrived before the event's file.  The only state carried between batches for
@@ -58,6 +60,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("month", T.LongType()),
     ]
 )
+STORED_EVENT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 DAY_SECONDS = 86400
 # Events are stored by 30-day period of their time, so a batch reads few folders.
 PERIOD_SECONDS = 30 * DAY_SECONDS
@@ -129,14 +132,32 @@ class FeedSink:
 
     def _new_events(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> DataFrame:
         events = rating_events(parsed).withColumn("month", F.floor(F.col("ts") / PERIOD_SECONDS).cast("bigint"))
-        path = self.layout.path("events")
-        prior = _before(spark, path, batch_id)
-        if prior is not None:
-            periods = [r[0] for r in events.select("month").distinct().collect()]
-            seen = prior.where(F.col("month").isin(periods)).select(*EVENT_KEY)
+        root = self.layout.path("events")
+        periods = sorted(r[0] for r in events.select("month").distinct().collect())
+        # Only the folders of the periods this batch touches are listed and read.
+        seen_paths = [f"{root}/month={m}" for m in periods if path_exists(spark, f"{root}/month={m}")]
+        if seen_paths:
+            seen = (
+                spark.read.schema(STORED_EVENT_SCHEMA)
+                .option("basePath", root)
+                .parquet(*seen_paths)
+                .where(F.col("batch_id") < batch_id)
+                .select(*EVENT_KEY)
+            )
             events = events.join(seen, EVENT_KEY, "left_anti")
-        _write(events.select(*EVENT_SCHEMA.fieldNames()), path, batch_id, ["month"])
-        return spark.read.schema(EVENT_SCHEMA).parquet(f"{path}/batch_id={batch_id}")
+        (
+            events.withColumn("batch_id", F.lit(batch_id))
+            .select(*STORED_EVENT_SCHEMA.fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "batch_id")
+            .parquet(root)
+        )
+        mine = [f"{root}/month={m}/batch_id={batch_id}" for m in periods]
+        mine = [p for p in mine if path_exists(spark, p)]
+        if not mine:
+            return spark.createDataFrame([], STORED_EVENT_SCHEMA)
+        return spark.read.schema(STORED_EVENT_SCHEMA).option("basePath", root).parquet(*mine)
 
     def _late(self, new: DataFrame, batch_id: int) -> None:
         delay = F.col("received_at").cast("long") - F.col("ts")
