@@ -14,7 +14,8 @@ def _rows(df):
 
 def test_replayed_batch_is_idempotent(spark, tmp_path):
     rows = read_table(spark, data_dir("sf0.001"), "rating_feed")
-    cut = rows.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY received_at)")).first()[0]
+    arrivals = sorted(r[0] for r in rows.select("received_at").distinct().collect())
+    cut = arrivals[len(arrivals) // 2]
     first, second = rows.where(F.col("received_at") <= cut), rows.where(F.col("received_at") > cut)
     sink = feed.FeedSink(feed.FeedLayout(str(tmp_path / "out")))
     sink(first, 0)
