@@ -85,13 +85,6 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8) -
     )
 
 
-def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None when there are none."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-
-
 def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The snapshot written by the previous batch (batch ids are consecutive)."""
     if batch_id == 0 or not path_exists(spark, f"{path}/batch_id={batch_id - 1}"):
