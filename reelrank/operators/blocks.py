@@ -46,6 +46,8 @@ DEFAULT_CANDIDATE_BLOCK = 16384
 DEFAULT_QUERY_BLOCK = 256
 # Candidate blocks are broadcast only when all of them together stay below this.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Memory budget for one Arrow batch of block pairs sent to a Python worker.
+ARROW_BATCH_BUDGET_BYTES = 256 * 1024 * 1024
 # Scores computed at once inside a task (query rows x block candidates); small
 # enough to stay in cache, which bounds the memory a task holds as well.
 _CHUNK_CELLS = 256 * 1024
@@ -59,6 +61,8 @@ class Layout:
     candidate_blocks: int
     salt: int
     broadcast: bool
+    partitions: int
+    pair_bytes: int
 
 
 def plan_layout(
@@ -74,10 +78,27 @@ def plan_layout(
     cb = max(1, math.ceil(n_candidates / candidate_block))
     qb = max(1, math.ceil(n_queries / query_block), 2 * parallelism)
     qb = min(qb, max(1, n_queries))
-    candidate_bytes = n_candidates * (rank * 4 + 16)
+    vector_bytes = rank * 4 + 16
+    candidate_bytes = n_candidates * vector_bytes
     broadcast = candidate_bytes <= broadcast_limit
-    salt = 1 if broadcast else max(1, min(qb, (2 * parallelism) // cb))
-    return Layout(qb, cb, salt, broadcast)
+    salt = 1 if broadcast else max(1, min(qb, -(-2 * parallelism // cb)))
+    partitions = min(qb, 4 * parallelism)
+    pair_bytes = (min(query_block, max(1, n_queries)) + min(candidate_block, max(1, n_candidates))) * vector_bytes
+    return Layout(qb, cb, salt, broadcast, partitions, pair_bytes)
+
+
+def limit_arrow_batches(spark, layout: Layout, budget: int = ARROW_BATCH_BUDGET_BYTES) -> None:
+    """Lower the session's Arrow batch size so one batch of block pairs fits ``budget``.
+
+    Each row handed to a kernel carries a query block and a candidate block;
+    without this a batch of the default 10,000 rows could hold gigabytes.
+    The setting is only ever lowered.
+    """
+    want = max(1, budget // max(1, 2 * layout.pair_bytes))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    if current <= 0 or current > want:
+        spark.conf.set(key, str(want))
 
 
 def _block_of(id_col: str, n: int):
@@ -129,8 +150,8 @@ def pack_queries(queries: DataFrame, layout: Layout, with_targets: bool = False)
         .groupBy("qblk")
         .agg(F.collect_list(F.struct(*fields)).alias("_q"))
         .select(*cols)
-        # Round-robin over exactly as many partitions as blocks keeps one block per task.
-        .repartition(layout.query_blocks)
+        # Round-robin over a bounded number of partitions spreads the blocks evenly.
+        .repartition(layout.partitions)
         .withColumn("salt", F.pmod(F.col("qblk"), F.lit(layout.salt)))
         .withColumn("cblk", F.explode(F.sequence(F.lit(0), F.lit(layout.candidate_blocks - 1))))
     )
@@ -139,6 +160,7 @@ def pack_queries(queries: DataFrame, layout: Layout, with_targets: bool = False)
 
 def block_pairs(qpacked: DataFrame, cpacked: DataFrame, layout: Layout) -> DataFrame:
     """Every query block next to every candidate block, via an equi-join on the block number."""
+    limit_arrow_batches(qpacked.sparkSession, layout)
     right = F.broadcast(cpacked) if layout.broadcast else cpacked
     return qpacked.join(right, ["cblk", "salt"])
 
@@ -510,6 +532,8 @@ def grouped_top_k(
         )
     )
     pairs = qpacked.join(cpacked, ["grp", "csub"])
+    pair_bytes = (query_block + candidate_block) * (rank * 4 + 16)
+    limit_arrow_batches(spark, Layout(1, 1, 1, False, 1, pair_bytes))
     partial = pairs.mapInPandas(top_k_kernel(rank, k, metric), _TOPK_SCHEMA)
     # A query meets a candidate in at most one group, so no pair repeats.
     nulls_last = F.when(F.isnan("score"), None).otherwise(F.col("score")).desc_nulls_last()
