@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import ranking, splits, training
 from reelrank.operators.training import FactorParams
 from reelrank.plans.output import new_output_path, write_and_read
-from reelrank.sources.model_store import load_model, save_model
+from reelrank.sources.model_store import load_model, path_exists, save_model
 from reelrank.sources.tables import read_table
 
 
@@ -48,10 +48,12 @@ def training_job(spark: SparkSession, base: str, path: str | None = None, overwr
 
     One row: the holdout figures and the number of members and films saved.
     """
+    target = path or new_output_path(spark, "model")
+    if path_exists(spark, target) and not overwrite:
+        raise FileExistsError(f"model path already exists: {target}")
     ratings = _ratings(spark, base)
     holdout = training.holdout_error(ratings).first()
     mf, ff = training.fit_factors(training.training_input(ratings), FactorParams())
-    target = path or new_output_path(spark, "model")
     save_model(mf, ff, target, overwrite=overwrite)
     saved_mf, saved_ff = load_model(spark, target)
     counts = saved_mf.agg(F.count(F.lit(1)).alias("saved_members")).first()[0], saved_ff.agg(F.count(F.lit(1))).first()[0]

@@ -98,3 +98,13 @@ def test_model_round_trip_and_existing_path(spark, tmp_path):
         save_model(mf, ff, path)
     save_model(mf.limit(1), ff, path, overwrite=True)
     assert load_model(spark, path)[0].count() == 1
+
+
+def test_training_job_refuses_existing_path_before_training(spark, tmp_path):
+    from reelrank.plans import training as jobs
+    from tests.conftest import data_dir
+
+    path = tmp_path / "taken"
+    path.mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.training_job(spark, data_dir("sf0.001"), path=str(path))
