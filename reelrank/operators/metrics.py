@@ -20,8 +20,14 @@ from reelrank.operators import blocks
 from reelrank.operators.scoring import actual_vs_predicted
 
 
-def _regression(pairs: DataFrame) -> DataFrame:
-    a, p = F.col("rating"), F.col("prediction")
+def regression_summary(pairs: DataFrame, label_col: str = "rating", prediction_col: str = "prediction") -> DataFrame:
+    """MSE, RMSE, MAE, R² and explained variance of ``pairs``, with the pair count.
+
+    R² is ``1 - mse / var_pop(label)`` (null when the labels do not vary);
+    explained variance is ``mean((prediction - mean(label))^2)``, Spark's
+    definition, not a ratio.  Swapping the two columns changes only those two.
+    """
+    a, p = F.col(label_col), F.col(prediction_col)
     err = a - p
     mse = F.avg(err * err)
     var_a = F.var_pop(a)
@@ -37,7 +43,7 @@ def _regression(pairs: DataFrame) -> DataFrame:
 
 def regression_metrics(ratings: DataFrame, member_factors: DataFrame, film_factors: DataFrame) -> DataFrame:
     """MSE, RMSE, MAE, R² and explained variance (not a ratio) over scored ratings, with n."""
-    return _regression(actual_vs_predicted(ratings, member_factors, film_factors))
+    return regression_summary(actual_vs_predicted(ratings, member_factors, film_factors))
 
 
 def mse(ratings: DataFrame, member_factors: DataFrame, film_factors: DataFrame) -> DataFrame:

@@ -223,3 +223,13 @@ def test_vector_length_must_match_rank(spark):
     ff = spark.createDataFrame([(10, [1.0, 1.0]), (20, [1.0, 1.0, 1.0])], FACTORS_F)
     with pytest.raises(Exception, match="length differs"):
         scoring.predict_pairs(ratings, mf, ff).collect()
+
+
+def test_regression_with_columns_swapped(small):
+    from reelrank.operators import scoring
+
+    pairs = scoring.actual_vs_predicted(*small)
+    r = metrics.regression_summary(pairs, label_col="prediction", prediction_col="rating").first()
+    assert r.mse == pytest.approx(1.75) and r.mae == pytest.approx(1.25)
+    assert r.r2 == pytest.approx(-0.178947, abs=1e-6)
+    assert r.explained_variance == pytest.approx(2.609375)
