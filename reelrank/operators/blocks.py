@@ -42,8 +42,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Candidates per block; a block of rank-10 float vectors is then at most 640 KiB.
 DEFAULT_CANDIDATE_BLOCK = 16384
-# Queries per block.
-DEFAULT_QUERY_BLOCK = 256
+# Queries per block (small tables still get two blocks per core).  Large blocks
+# amortise each joined row's copy of a candidate block over many products.
+DEFAULT_QUERY_BLOCK = 4096
 # Candidate blocks are broadcast only when all of them together stay below this.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Memory budget for one Arrow batch of block pairs sent to a Python worker.
