@@ -13,16 +13,17 @@ from reelrank.plans.output import new_output_path, write_and_read
 from reelrank.sources.tables import read_table
 
 
-def _parsed_feed(spark, base):
-    """Parse the feed once and keep the parsed lines as a written table."""
-    return write_and_read(ingest.parse_rating_lines(read_table(spark, base, "rating_feed")), "rating_lines")
-
-
 def ingest_rating_files(spark: SparkSession, base: str) -> DataFrame:
-    """Typed, de-duplicated rating events; rejected lines go to a quarantine table."""
-    parsed = _parsed_feed(spark, base)
-    write_and_read(ingest.rejected_rating_lines(parsed), "rating_quarantine")
-    return write_and_read(ingest.rating_events(parsed), "rating_events")
+    """Typed, de-duplicated rating events; rejected lines go to a quarantine table.
+
+    The raw lines are parsed once and kept for the two writes, then released.
+    """
+    parsed = ingest.parse_rating_lines(read_table(spark, base, "rating_feed")).persist()
+    try:
+        write_and_read(ingest.rejected_rating_lines(parsed), "rating_quarantine")
+        return write_and_read(ingest.rating_events(parsed), "rating_events")
+    finally:
+        parsed.unpersist()
 
 
 def rejected_rating_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -39,14 +40,17 @@ def upsert_ratings_from_feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _parsed_drops(spark, base):
-    return write_and_read(ingest.parse_catalog_lines(read_table(spark, base, "catalog_drops")), "catalog_lines")
+    return ingest.parse_catalog_lines(read_table(spark, base, "catalog_drops")).persist()
 
 
 def ingest_catalog_drops(spark: SparkSession, base: str) -> DataFrame:
     """Typed film records from the catalogue drops; rejected lines go to quarantine."""
     parsed = _parsed_drops(spark, base)
-    write_and_read(ingest.rejected_catalog_lines(parsed), "catalog_quarantine")
-    return write_and_read(ingest.catalog_records(parsed), "catalog_records")
+    try:
+        write_and_read(ingest.rejected_catalog_lines(parsed), "catalog_quarantine")
+        return write_and_read(ingest.catalog_records(parsed), "catalog_records")
+    finally:
+        parsed.unpersist()
 
 
 def rejected_catalog_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -58,6 +62,9 @@ def rejected_catalog_lines(spark: SparkSession, base: str) -> DataFrame:
 def upsert_films_from_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Apply all catalogue drops to the film table in delivery order; quarantine and write."""
     parsed = _parsed_drops(spark, base)
-    write_and_read(ingest.rejected_catalog_lines(parsed), "catalog_quarantine")
-    merged = ingest.upsert_films(read_table(spark, base, "films"), ingest.catalog_records(parsed))
-    return write_and_read(merged, "films_merged")
+    try:
+        write_and_read(ingest.rejected_catalog_lines(parsed), "catalog_quarantine")
+        merged = ingest.upsert_films(read_table(spark, base, "films"), ingest.catalog_records(parsed))
+        return write_and_read(merged, "films_merged")
+    finally:
+        parsed.unpersist()
