@@ -107,8 +107,13 @@ def per_member_ranking(relevant: DataFrame, member_factors: DataFrame, film_fact
     A member counts when it has factors and at least one relevant film.  Hits
     are relevant films at rank r; h(r) is the number of hits at ranks up to r.
     """
-    ranks = relevant_ranks(relevant, member_factors, film_factors)
-    # Films without factors sort last and are never hits; h numbers the hits by rank.
+    return member_sums(relevant_ranks(relevant, member_factors, film_factors), k)
+
+
+def member_sums(ranks: DataFrame, k: int = 10) -> DataFrame:
+    """Per member, from ``(member_id, film_id, rank)`` of its relevant films (rank null
+    when the film is not ranked): n and the sums behind AP@k, precision@k, AP, NDCG@k."""
+    # Unranked films sort last and are never hits; h numbers the hits by rank.
     h = F.row_number().over(Window.partitionBy("member_id").orderBy(F.col("rank").asc_nulls_last()))
     r = F.col("rank").cast("double")
     hit = F.col("rank").isNotNull()
@@ -187,3 +192,21 @@ def apk_for_member(ratings: DataFrame, member_factors: DataFrame, film_factors:
         F.lit(member).cast("bigint").alias("member_id"),
         F.when(F.col("n") == 0, F.lit(1.0)).otherwise(F.coalesce(F.col("s"), F.lit(0.0)) / F.least(F.col("n"), F.lit(k))).alias("ap"),
     )
+
+
+def popularity_baseline(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Ranking metrics of recommending the same popularity order to every member.
+
+    Films are ranked once for everybody by their number of rating rows
+    (descending, film id ascending); every member with ratings is evaluated
+    against the films it rated, as ``ranking_metrics`` does for the model.
+    The ranking is numbered with range partitions, not a single-task window.
+    """
+    from reelrank.operators.ordering import global_positions
+
+    popularity = ratings.groupBy("film_id").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_positions(popularity, [F.col("_n").desc(), F.col("film_id").asc()]).select(
+        "film_id", F.col("_seq").cast("int").alias("rank")
+    )
+    relevant = ratings.select("member_id", "film_id").distinct()
+    return ranking_summary(member_sums(relevant.join(ranked, "film_id", "left"), k), k)

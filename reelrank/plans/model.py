@@ -151,3 +151,8 @@ def holdout_ranking_evaluation(spark: SparkSession, base: str, k: int = 10, w: f
     ratings, mf, ff = _with_ratings(spark, base)
     test = splits.hash_fraction_split(ratings, w, seed).where("split = 'test'")
     return metrics.ranking_summary(metrics.per_member_ranking(test, mf, ff, k), k)
+
+
+def popularity_baseline_metrics(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Ranking metrics of recommending the most-rated films to everyone, a floor for the model."""
+    return metrics.popularity_baseline(read_table(spark, base, "film_ratings"), k)
