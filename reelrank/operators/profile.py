@@ -220,3 +220,29 @@ def ratings_per_day(ratings: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("ratings"), F.avg(F.col("rating").cast("double")).alias("mean_rating"))
         .orderBy("day")
     )
+
+
+def genre_affinity(ratings: DataFrame, films: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per member and genre: the member's valid ratings (1-5) of films with that genre,
+    their share of the member's valid ratings, and their mean.
+
+    Ratings are reduced per (member, film) before the genre join and the
+    member totals come from a separate aggregate, so a member with a huge
+    history costs one row per genre, not one per rating, after the first step.
+    """
+    valid = _valid(ratings)
+    per_pair = valid.groupBy("member_id", "film_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    totals = valid.groupBy("member_id").agg(F.count(F.lit(1)).alias("_total"))
+    by_genre = (
+        per_pair.join(film_genres(films, genres), "film_id")
+        .groupBy("member_id", "genre_id", "genre")
+        .agg(F.sum("_n").alias("ratings"), F.sum("_s").alias("_s"))
+    )
+    return by_genre.join(totals, "member_id").select(
+        "member_id",
+        "genre_id",
+        "genre",
+        F.col("ratings").cast("bigint").alias("ratings"),
+        (F.col("ratings") / F.col("_total")).alias("share"),
+        (F.col("_s") / F.col("ratings")).alias("mean_rating"),
+    )

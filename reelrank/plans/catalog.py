@@ -83,3 +83,9 @@ def member_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def ratings_per_day(spark: SparkSession, base: str) -> DataFrame:
     return profile.ratings_per_day(read_table(spark, base, "film_ratings"))
+
+
+def genre_affinity_per_member(spark: SparkSession, base: str) -> DataFrame:
+    return profile.genre_affinity(
+        read_table(spark, base, "film_ratings"), read_table(spark, base, "films"), read_table(spark, base, "genres")
+    )
