@@ -156,3 +156,8 @@ def holdout_ranking_evaluation(spark: SparkSession, base: str, k: int = 10, w: f
 def popularity_baseline_metrics(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Ranking metrics of recommending the most-rated films to everyone, a floor for the model."""
     return metrics.popularity_baseline(read_table(spark, base, "film_ratings"), k)
+
+
+def member_cold_start_report(spark: SparkSession, base: str) -> DataFrame:
+    """Members and films with ratings but no factors in the saved model, with their rating rows."""
+    return scoring.cold_start_report(*_with_ratings(spark, base))
