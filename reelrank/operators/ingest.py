@@ -165,3 +165,19 @@ def upsert_films(films: DataFrame, records: DataFrame) -> DataFrame:
     )
     kept = films.select(*FILM_COLUMNS).join(latest.select("film_id"), "film_id", "left_anti")
     return kept.unionByName(latest)
+
+
+def feed_latency(feed: DataFrame) -> DataFrame:
+    """Per feed file: arrival, lines, accepted and rejected lines, and the mean and
+    greatest delay (arrival minus event time, in seconds) of its accepted lines."""
+    parsed = parse_rating_lines(feed)
+    ok = F.col("reason").isNull()
+    delay = F.when(ok, F.col("received_at").cast("long") - F.col("ts"))
+    return parsed.groupBy("source_file").agg(
+        F.min("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(ok, 1).otherwise(0)).cast("bigint").alias("accepted"),
+        F.sum(F.when(ok, 0).otherwise(1)).cast("bigint").alias("rejected"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

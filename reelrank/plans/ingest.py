@@ -68,3 +68,8 @@ def upsert_films_from_catalog(spark: SparkSession, base: str) -> DataFrame:
         return write_and_read(merged, "films_merged")
     finally:
         parsed.unpersist()
+
+
+def rating_feed_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed file: lines, accepted and rejected lines, mean and greatest event delay."""
+    return ingest.feed_latency(read_table(spark, base, "rating_feed"))
