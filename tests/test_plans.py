@@ -10,10 +10,12 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 JVM_ONLY = [
     (catalog, ["rating_distribution", "ratings_per_member", "films_per_year", "age_histogram", "dataset_profile",
                "film_rating_summary", "validate_ratings", "orphan_ratings", "film_genres", "to_interactions",
-               "genre_rating_summary", "member_activity", "ratings_per_day"]),
+               "genre_rating_summary", "member_activity", "ratings_per_day", "genre_affinity_per_member"]),
     (data, ["split_random", "split_k_fold", "split_per_member", "release_years", "clean_titles", "tokenize_titles",
             "title_vocabulary", "sql_film_projection"]),
-    (model, ["predict_pairs", "actual_vs_predicted", "score_with_cold_start", "regression_metrics", "relevant_films"]),
+    (model, ["predict_pairs", "actual_vs_predicted", "score_with_cold_start", "regression_metrics", "relevant_films",
+             "member_cold_start_report", "popularity_baseline_metrics"]),
+    (ingest, ["rating_feed_latency"]),
 ]
 
 
