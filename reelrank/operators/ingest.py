@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNSIGNED = r"\A[0-9]+\z"
-_FLAG = r"\A[01]\z"
 CATALOG_FIELDS = 24
 GENRE_COUNT = 19
+# Exactly GENRE_COUNT flags, each 0 or 1, joined by the field separator.
+_FLAGS = r"\A[01](\|[01]){" + str(GENRE_COUNT - 1) + r"}\z"
 
 
 def _strip_cr(line: Column) -> Column:
@@ -37,9 +38,12 @@ def _is_bigint(field: Column) -> Column:
 
 def parse_rating_lines(feed: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and the parsed ``member_id, film_id, rating, ts``."""
-    df = _without_cr(feed).withColumn("_f", F.transform(F.split(F.col("_l"), "\t", -1), lambda x: F.trim(x)))
-    f = [F.col("_f")[i] for i in range(4)]
-    n = F.size("_f")
+    df = _without_cr(feed).withColumn("_p", F.split(F.col("_l"), "\t", -1))
+    # The four fields, trimmed of spaces; a missing field is null (get is bounds-safe).
+    for i in range(4):
+        df = df.withColumn(f"_f{i}", F.trim(F.get(F.col("_p"), i)))
+    f = [F.col(f"_f{i}") for i in range(4)]
+    n = F.size("_p")
     all_int = _is_bigint(f[0]) & _is_bigint(f[1]) & _is_bigint(f[2]) & _is_bigint(f[3])
     reason = (
         F.when(F.trim(F.col("_l")) == "", "blank")
@@ -48,7 +52,8 @@ def parse_rating_lines(feed: DataFrame) -> DataFrame:
         .when(~all_int, "not_integer")
         .when(~f[2].try_cast("bigint").between(1, 5), "rating_range")
     )
-    ok = reason.isNull()
+    # Refer to the computed column so the rule chain is evaluated once per line.
+    ok = F.col("reason").isNull()
     return df.withColumn("reason", reason).select(
         *feed.columns,
         "reason",
@@ -114,7 +119,8 @@ def parse_catalog_lines(drops: DataFrame) -> DataFrame:
     df = _without_cr(drops).withColumn("_f", F.split(F.col("_l"), r"\|", -1))
     f = F.col("_f")
     flags = F.slice(f, 6, GENRE_COUNT)
-    bad_flag = F.exists(flags, lambda x: ~x.rlike(_FLAG))
+    # Fields never contain the separator, so joining them back checks each is exactly 0 or 1.
+    bad_flag = ~F.array_join(flags, "|").rlike(_FLAGS)
     reason = (
         F.when(F.col("_l") == "", "blank")
         .when(F.lower(f[0]) == "film id", "header")
@@ -122,7 +128,8 @@ def parse_catalog_lines(drops: DataFrame) -> DataFrame:
         .when(~_is_bigint(f[0]), "bad_id")
         .when(bad_flag, "bad_flag")
     )
-    ok = reason.isNull()
+    # Refer to the computed column so the rule chain is evaluated once per line.
+    ok = F.col("reason").isNull()
 
     def text(i):
         return F.when(ok & (f[i] != ""), f[i])
@@ -135,7 +142,7 @@ def parse_catalog_lines(drops: DataFrame) -> DataFrame:
         text(2).alias("release_date"),
         text(3).alias("video_release_date"),
         text(4).alias("url"),
-        F.when(ok, F.transform(flags, lambda x: x.cast("int"))).alias("genre_flags"),
+        F.when(ok, flags.cast("array<int>")).alias("genre_flags"),
     )
 
 
