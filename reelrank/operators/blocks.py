@@ -336,7 +336,8 @@ def ahead_kernel(rank: int, metric: str):
                     for t in np.flatnonzero(others > 0):
                         eq = c_ids[row == tsc[t]]
                         ahead[t] += int(np.count_nonzero(eq < tid[t]))
-                    out_a[a:b] = ahead
+                    # Targets without a score (not among the candidates) get no rank.
+                    out_a[a:b] = np.where(np.isnan(tsc), -1, ahead)
             keep = np.diff(offs) > 0
             yield pd.DataFrame(
                 {
@@ -455,16 +456,15 @@ def target_ranks(
     """1-based rank of given (query, candidate) pairs in the query's full ranking.
 
     ``targets`` has ``q_id``, ``c_id`` and ``score`` (the pair's own score, as
-    ``functions.vectors.dot`` gives it); every target candidate must be among
-    ``cands``.  The rank is one plus the number of candidates that beat the
+    ``functions.vectors.dot`` gives it).  A target with a null score (its
+    candidate has no vector) gets a null rank.  The rank is one plus the number of candidates that beat the
     target, counted block by block and summed, so no ranking is materialised.
     Output ``(q_id, c_id, rank)``.
     """
     n_q, n_c, rank, par = _sizes(queries, cands, rank)
     layout = plan_layout(n_q, n_c, rank, par, query_block, candidate_block, broadcast_limit)
-    per_query = targets.groupBy("q_id").agg(
-        F.collect_list(F.struct("c_id", "score")).alias("_t")
-    )
+    scored = targets.select("q_id", "c_id", F.coalesce(F.col("score"), F.lit(float("nan"))).alias("score"))
+    per_query = scored.groupBy("q_id").agg(F.collect_list(F.struct("c_id", "score")).alias("_t"))
     q = queries.join(per_query, queries["id"] == per_query["q_id"], "inner").select(
         "id",
         "features",
@@ -474,8 +474,11 @@ def target_ranks(
     pairs = block_pairs(pack_queries(q, layout, with_targets=True), pack_candidates(cands, layout), layout)
     ahead = pairs.mapInPandas(ahead_kernel(rank, metric), _AHEAD_SCHEMA)
     if layout.candidate_blocks > 1:
-        ahead = ahead.groupBy("q_id", "c_id").agg(F.sum("ahead").alias("ahead"))
-    return ahead.select("q_id", "c_id", (F.col("ahead") + 1).cast("int").alias("rank"))
+        ahead = ahead.groupBy("q_id", "c_id").agg(F.min("ahead").alias("_unranked"), F.sum("ahead").alias("ahead")).select(
+            "q_id", "c_id", F.when(F.col("_unranked") >= 0, F.col("ahead")).otherwise(F.lit(-1)).alias("ahead")
+        )
+    rank = F.when(F.col("ahead") >= 0, F.col("ahead") + 1).cast("int")
+    return ahead.select("q_id", "c_id", rank.alias("rank"))
 
 
 def grouped_top_k(

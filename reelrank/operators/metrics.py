@@ -76,15 +76,15 @@ def relevant_ranks(relevant: DataFrame, member_factors: DataFrame, film_factors:
         .join(member_factors.select("member_id", F.col("features").alias("_mf")), "member_id")
         .join(film_factors.select("film_id", F.col("features").alias("_ff")), "film_id", "left")
     )
-    targets = pairs.where(F.col("_ff").isNotNull()).select(
+    # Every relevant pair is a target; a film without factors has a null score and gets no rank.
+    targets = pairs.select(
         F.col("member_id").alias("q_id"), F.col("film_id").alias("c_id"), dot(F.col("_mf"), F.col("_ff"), factor_rank(film_factors)).alias("score")
     )
     queries = member_factors.select(F.col("member_id").alias("id"), "features")
     cands = film_factors.select(F.col("film_id").alias("id"), "features")
-    ranks = blocks.target_ranks(queries, cands, targets).select(
+    return blocks.target_ranks(queries, cands, targets).select(
         F.col("q_id").alias("member_id"), F.col("c_id").alias("film_id"), "rank"
     )
-    return pairs.select("member_id", "film_id").join(ranks, ["member_id", "film_id"], "left")
 
 
 def ranked_vs_relevant(ratings: DataFrame, member_factors: DataFrame, film_factors: DataFrame) -> DataFrame:

@@ -105,3 +105,15 @@ def test_grouped_top_k(spark):
         want = [cid for cid, _ in _ranked(v, pool, "cosine")[:3]]
         have = [r.c_id for r in sorted((r for r in got if r.q_id == qid), key=lambda r: r.pos)]
         assert have == want
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_target_without_vector_gets_no_rank(spark, layout):
+    qs, cs = _vectors(9, 4), _vectors(10, 9, start=20)
+    targets = [(qid, 20, _dot(qv, cs[0][1])) for qid, qv in qs] + [(qid, 999, None) for qid, _ in qs]
+    tdf = spark.createDataFrame(targets, "q_id bigint, c_id bigint, score double")
+    got = {(r.q_id, r.c_id): r.rank for r in blocks.target_ranks(_df(spark, qs), _df(spark, cs), tdf, **layout).collect()}
+    for qid, qv in qs:
+        assert got[(qid, 999)] is None
+        order = [c for c, _ in _ranked(qv, cs, "dot")]
+        assert got[(qid, 20)] == order.index(20) + 1
