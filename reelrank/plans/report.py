@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from reelrank.functions.text import title_tokens
 from reelrank.operators import metrics, ranking
 from reelrank.sources.model_store import load_model
+from reelrank.session import checkpoint_dir
 from reelrank.sources.tables import read_table
 
 
@@ -55,7 +56,9 @@ def recommendation_report(spark: SparkSession, base: str, model_path: str | None
     ratings, films = read_table(spark, base, "film_ratings"), read_table(spark, base, "films")
     if member is None:
         member = mf.agg(F.min("member_id")).first()[0]
-    recs = ranking.recommend_for_member(mf, ff, films, member, k)
+    # The member's list feeds both its top film and the report rows: checkpoint it once.
+    checkpoint_dir(spark)
+    recs = ranking.recommend_for_member(mf, ff, films, member, k).checkpoint(eager=True)
     top_film = recs.where(F.col("rank") == 1).first()["film_id"]
     sections = [
         recs.select(F.lit("recommendations").alias("section"), F.col("rank").alias("position"),
