@@ -128,18 +128,18 @@ def validate_ratings(ratings: DataFrame, members: DataFrame, films: DataFrame) -
     stack_args = ", ".join(f"'{n}', {n}" for n in names)
     per_kind = simple.selectExpr(f"stack({len(names)}, {stack_args}) AS (problem, rows)")
 
-    def surplus(cols, name):
-        # Rows beyond the first of each group: row count minus distinct count, nulls equal.
-        return (
-            ratings.groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("_c"))
-            .agg(F.sum(F.col("_c") - 1).alias("rows"))
-            .select(F.lit(name).alias("problem"), "rows")
-        )
-
+    # One grouping by the whole row serves both repeat counts (nulls group together).
+    per_row = ratings.groupBy("member_id", "film_id", "rating", "ts").agg(F.count(F.lit(1)).alias("_c"))
+    exact = per_row.agg((F.sum("_c") - F.count(F.lit(1))).alias("rows")).select(F.lit("exact_repeat").alias("problem"), "rows")
+    pairs = (
+        per_row.groupBy("member_id", "film_id")
+        .agg(F.sum("_c").alias("_c"))
+        .agg((F.sum("_c") - F.count(F.lit(1))).alias("rows"))
+        .select(F.lit("repeated_pair").alias("problem"), "rows")
+    )
     return (
-        per_kind.unionByName(surplus(["member_id", "film_id", "rating", "ts"], "exact_repeat"))
-        .unionByName(surplus(["member_id", "film_id"], "repeated_pair"))
+        per_kind.unionByName(exact)
+        .unionByName(pairs)
         .select("problem", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
     )
 
