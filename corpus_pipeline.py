@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.llm import decontaminate, pieces, repeats, simhash, toxicity
 from reelrank.plans.output import write_and_read
@@ -30,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Long passages that occur in several places are cut from the texts."""
-    return repeats.without_repeats(docs, REPEAT_BYTES)
+    cut = repeats.without_repeats(docs, REPEAT_BYTES)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
