@@ -208,7 +208,8 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     shared = runs.groupBy("seed").count().where("count > 1").select("seed")
     where = F.struct("text_a", "text_b", "start", "starts", "lead")
     different = write_and_read(
-        runs.join(shared, "seed").groupBy("seed", "stretch").agg(F.count(F.lit(1)).alias("copies"), F.min(where).alias("at")).select("seed", "stretch", "copies", "at.*"),
+        # Grouping by a struct makes Spark count copies before the shuffle, so a frequent seed is no burden.
+        runs.join(shared, "seed").groupBy(F.struct("seed", "stretch").alias("key")).agg(F.count(F.lit(1)).alias("copies"), F.min(where).alias("at")).select("key.*", "copies", "at.*"),
         "repeat-candidates",
     )
     # Only places within one text are gathered here.

@@ -23,6 +23,7 @@ from reelrank.plans.output import new_output_path
 from reelrank.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
+FILE_SCHEMA = "doc_id bigint, file_offset bigint, n_ids bigint, ids array<int>"
 
 
 class TextEncoder:
@@ -84,7 +85,7 @@ def _encode_rows(batches, definition: str, end_id: int):
             lengths = np.array([len(c) // 4 for c in codes], dtype="int64")
             offsets = offset + np.cumsum(lengths) - lengths
             offset += int(lengths.sum())
-            yield pa.RecordBatch.from_arrays([ids.slice(a, b - a), pa.array(offsets), int_lists(codes)], ["doc_id", "file_offset", "ids"])
+            yield pa.RecordBatch.from_arrays([ids.slice(a, b - a), pa.array(offsets), pa.array(lengths), int_lists(codes)], ["doc_id", "file_offset", "n_ids", "ids"])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_OF_DOCUMENT) -> None:
@@ -102,7 +103,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         docs.select("doc_id", "text")
         .repartitionByRange(F.col("doc_id"))
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_encode_rows, definition=definition, end_id=end_id), "doc_id bigint, file_offset bigint, ids array<int>")
+        .mapInArrow(partial(_encode_rows, definition=definition, end_id=end_id), FILE_SCHEMA)
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.row.index.stride", 1000)
         .option("orc.stripe.size", 64 * 1024 * 1024)
@@ -112,15 +113,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, ids)`` of every stored document; ``start`` counts the ids of all documents before it."""
-    schema = "doc_id bigint, file_offset bigint, ids array<int>"
-    rows = spark.read.schema(schema).orc(path).withColumn("file", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("long"))
-    ends = spark.read.schema(schema).orc(path).select(
-        F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("long").alias("file"),
-        (F.col("file_offset") + F.size("ids")).alias("end"),
-    )
-    # One row per file, so this window stays small.
+    rows = spark.read.schema(FILE_SCHEMA).orc(path).withColumn("file", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("long"))
+    sizes = rows.groupBy("file").agg(F.max(F.col("file_offset") + F.col("n_ids")).alias("n"))
+    # One row per file, so the window and the broadcast stay small.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ends.groupBy("file").agg(F.max("end").alias("n")).select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start"))
+    starts = F.broadcast(sizes.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start")))
     return rows.join(starts, "file").select("doc_id", (F.col("file_start") + F.col("file_offset")).alias("start"), "ids")
 
 
