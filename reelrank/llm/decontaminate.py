@@ -37,6 +37,8 @@ class BenchmarkIndex:
         self.items = [(item, words) for item, text in items if (words := _WORD.findall((text or "").lower()))]
         self.vocabulary = {w: i + 1 for i, w in enumerate(sorted({w for _, words in self.items for w in words}))}
         self.numbers = [np.array([self.vocabulary[w] for w in words], dtype="int64") for _, words in self.items]
+        self.lists = [numbers.tolist() for numbers in self.numbers]
+        self.shortest = min(map(len, self.lists), default=0)
         seeds = [self.seeds(numbers) for numbers in self.numbers]
         different = {n.tobytes(): s for n, s in zip(self.numbers, seeds)}  # copies of an item don't make its seeds common
         spread = Counter(s for some in different.values() for s in set(some.tolist()))
@@ -63,12 +65,17 @@ class BenchmarkIndex:
         words = np.array([number(w, 0) for w in _WORD.findall((text or "").lower())], dtype="int64")
         if not len(words) or not len(self.keys):
             return []
-        seeds = self.seeds(np.pad(words, (0, SEED_WORDS - 1)))
-        places = np.flatnonzero(np.isin(seeds, self.keys, kind="sort")) if words.any() else []
+        # Only runs of words that the benchmark knows can be seeds; short items end in zeros.
+        known = np.pad(words > 0, (0, SEED_WORDS - 1), constant_values=True)
+        places = np.flatnonzero(np.all([known[k : k + len(words)] for k in range(SEED_WORDS)], axis=0) if self.shortest >= SEED_WORDS else words > 0)
+        seeds = self.seeds(np.pad(words, (0, SEED_WORDS - 1)))[places]
+        at = np.minimum(np.searchsorted(self.keys, seeds), len(self.keys) - 1)
+        hit = self.keys[at] == seeds
+        places, seeds = places[hit], seeds[hit]
         starts = defaultdict(list)
-        for place in places:
-            for item, at in self.found[int(seeds[place])]:
-                starts[item].append(int(place) - at)
+        for place, seed in zip(places.tolist(), seeds.tolist()):
+            for item, at in self.found[seed]:
+                starts[item].append(place - at)
         out = []
         for item, begins in starts.items():
             size = len(self.numbers[item])
@@ -76,7 +83,11 @@ class BenchmarkIndex:
             begins = np.unique(begins)
             for group in np.split(begins, np.flatnonzero(np.diff(begins) > 2 * size) + 1):
                 low = max(0, int(group[0]) - size // 2)
-                score, end = align(self.numbers[item], words[low : int(group[-1]) + 2 * size])
+                passage = words[low : int(group[-1]) + 2 * size]
+                inside = set(passage.tolist())
+                if sum(w in inside for w in self.lists[item]) < LEAST_SCORE * size:
+                    continue  # too few of the item's words are here for any alignment
+                score, end = align(self.numbers[item], passage)
                 best = max(best, (score / size, max(low, low + end - size + 1), low + end))
             if best[0] >= LEAST_SCORE:
                 out.append((self.items[item][0], *best))

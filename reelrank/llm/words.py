@@ -41,21 +41,23 @@ def slices(texts: list[str], characters: int = 2_000_000) -> Iterator[tuple[int,
 class WordCodes:
     """Codes of words, computed together for all new words of a slice.
 
-    When the table would pass ``limit`` entries it starts anew, which costs time
-    but never changes a result.
+    Once the table has ``limit`` entries, further words stay for one slice only.  That
+    costs time but never changes a result.
     """
 
-    def __init__(self, code_new: Callable[[list[str]], list], limit: int = 1_000_000):
+    def __init__(self, code_new: Callable[[list[str]], list], limit: int = 1_200_000):
         self.code_new = code_new
         self.limit = limit
         self.table: dict[str, object] = {}
+        self.passing: list[str] = []
 
     def load(self, texts: Iterable[list[str]]) -> dict[str, object]:
         """The table, once it covers every word of ``texts``."""
+        for word in self.passing:
+            del self.table[word]
         words = set().union(*texts)
-        new = words.difference(self.table)
-        if len(self.table) + len(new) > self.limit:
-            self.table, new = {}, words
-        if new := list(new):
+        new = list(words.difference(self.table))
+        self.passing = new if len(self.table) >= self.limit else []
+        if new:
             self.table.update(zip(new, self.code_new(new)))
         return self.table
