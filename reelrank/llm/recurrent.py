@@ -71,8 +71,8 @@ def _forward(p: Parameters, x: np.ndarray):
 
 
 def predict(p: Parameters, x: np.ndarray) -> np.ndarray:
-    """Probability of each sequence in ``x`` (batch, time, inputs)."""
-    return _forward(p, x)[0]
+    """Probability of each sequence in ``x`` (batch, time, inputs), a bounded number at a time."""
+    return np.concatenate([_forward(p, x[i : i + 1024])[0] for i in range(0, len(x), 1024)])
 
 
 def gradients(p: Parameters, x: np.ndarray, y: np.ndarray, importance: np.ndarray) -> Parameters:

@@ -26,7 +26,7 @@ WINDOW, STRIDE = 64, 32
 CHARACTERS = 5
 THRESHOLD = 0.3
 #: Labelled documents that the model learns from: at most so many of either class.
-TOXIC_SAMPLE, OTHER_SAMPLE = 800, 1600
+TOXIC_SAMPLE, OTHER_SAMPLE = 600, 1200
 PRIOR_DOCUMENTS = 10.0
 STEPS = 4  # levels of evidence per natural logarithm, so that equal windows are frequent
 MOST = 16
@@ -150,7 +150,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 3, steps: int = 30)
         x, y, weight = inputs(different[examples // 2]), examples % 2, np.bincount(times, importance)
         for _ in range(steps):
             adam.update(gradients(network, x, y, weight))
-        worst = np.concatenate([predict(network, inputs(different[i : i + 20_000])) for i in range(0, len(different), 20_000)])
+        worst = predict(network, inputs(different))
     return ToxicityModel(network, *evidence.telling())
 
 
