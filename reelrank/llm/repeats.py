@@ -1,6 +1,6 @@
 """Removal of long passages that occur more than once in a collection.
 
-Every string of ``length`` bytes is assigned to its seed: the ``length // 4`` bytes in
+Every string of ``length`` bytes is assigned to its seed: the ``length // 6`` bytes in
 it with the smallest hash.  Equal strings have equal seeds, so only stretches of text
 around a seed that occurs twice can hold a repeat.  Those stretches are the documents
 of a Burrows-Wheeler construction that works column by column: aligned at their seeds
@@ -78,7 +78,7 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Stretches of starts that share a seed: text number, seed hash, first start, starts, seed's distance."""
-    size = max(1, length // 4)
+    size = max(1, length // 6)
     sizes = np.array([len(t) for t in texts])
     buffer = np.frombuffer(b"".join(texts), dtype="u1")
     if len(buffer) < length:
