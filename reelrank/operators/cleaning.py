@@ -74,10 +74,9 @@ def checked_ids(df: DataFrame, columns=("member_id", "film_id")) -> DataFrame:
     out = df
     for c in columns:
         bad = F.col(c).isNull() | (F.col(c) < 0) | (F.col(c) > MAX_MODEL_ID)
-        out = out.withColumn(
-            c,
-            F.when(bad, F.raise_error(F.concat(F.lit(f"{c} outside 0..{MAX_MODEL_ID}: "), F.col(c).cast("string")))).otherwise(F.col(c)),
-        )
+        shown = F.coalesce(F.col(c).cast("string"), F.lit("null"))
+        failure = F.raise_error(F.concat(F.lit(f"{c} outside 0..{MAX_MODEL_ID}: "), shown)).cast("boolean")
+        out = out.where(F.when(bad, failure).otherwise(F.lit(True)))
     return out
 
 

@@ -106,14 +106,9 @@ def approx_similar_films_all(
     clusters: int | None = None,
     probes: int | None = None,
     seed: int = 0,
-    exact_below: int = 4 * blocks.DEFAULT_CANDIDATE_BLOCK,
 ) -> DataFrame:
     """Approximate ``similar_films_all``: exact cosines, searched in a few clusters only.
 
-    A catalogue of fewer than ``exact_below`` non-zero vectors fits a handful
-    of candidate blocks, where the exact blocked search is cheaper than
-    clustering; it is answered exactly.
-
     Unit-length film vectors are clustered with k-means (``clusters``, by
     default about the square root of the catalogue).  Each film is a candidate
     in its nearest cluster and, as a query, looks in its ``probes`` nearest
@@ -123,11 +118,6 @@ def approx_similar_films_all(
     """
     vecs = film_factors.where(norm(F.col("features")) > 0).select(F.col("film_id").alias("id"), "features")
     n = vecs.count()
-    if n < exact_below:
-        exact = blocks.top_k(vecs, vecs, k, metric="cosine")
-        return exact.select(
-            F.col("q_id").alias("film_id"), F.col("pos").alias("rank"), F.col("c_id").alias("similar_film_id"), F.col("score").alias("similarity")
-        )
     c = clusters or max(1, int(round(n ** 0.5 / 2)))
     p = min(c, probes or max(1, int(round(c ** 0.5 * 1.5))))
     unit = vecs.select(

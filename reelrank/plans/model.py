@@ -78,10 +78,10 @@ def top_pair_cosine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_film_titles(spark: SparkSession, base: str, ids=None) -> DataFrame:
-    """Titles of ``ids`` (by default every id of the catalogue that has factors)."""
+    """Titles of ``ids`` (by default every id of the catalogue)."""
     films = read_table(spark, base, "films")
     if ids is None:
-        ids = read_table(spark, base, "film_factors").join(films, "film_id", "left_semi").select("film_id")
+        ids = films.select("film_id")
     return scoring.lookup_film_titles(films, ids)
 
 

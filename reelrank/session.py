@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +26,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "reelr
     )
 
 
+def job_session(app: str = "reelrank") -> SparkSession:
+    """The cluster session that ``spark-submit`` asks for, or a local one without it."""
+    if not SparkConf().get("spark.master", None):
+        return local_session(app=app)
+    return SparkSession.builder.appName(app).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -62,6 +62,8 @@ EVENT_SCHEMA = T.StructType(
 )
 STORED_EVENT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 DAY_SECONDS = 86400
+# Event times in the years 1 to 9999; broken clocks send others, which stay in the event store.
+TIMESTAMP_RANGE = (-62135596800, 253402300799)
 # Events are stored by 30-day period of their time, so a batch reads few folders.
 PERIOD_SECONDS = 30 * DAY_SECONDS
 
@@ -81,13 +83,14 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8) -
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", "36500d")  # by default, files a week older than the newest are skipped
         .parquet(landing)
     )
 
 
 def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The snapshot written by the previous batch (batch ids are consecutive)."""
-    if batch_id == 0 or not path_exists(spark, f"{path}/batch_id={batch_id - 1}"):
+    """The snapshot written by the previous batch (batch ids are consecutive); reading fails if it is gone."""
+    if batch_id == 0:
         return None
     return spark.read.parquet(f"{path}/batch_id={batch_id - 1}")
 
@@ -124,7 +127,7 @@ class FeedSink:
             parsed.unpersist()
 
     def _new_events(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> DataFrame:
-        events = rating_events(parsed).withColumn("month", F.floor(F.col("ts") / PERIOD_SECONDS).cast("bigint"))
+        events = rating_events(parsed).withColumn("month", F.floor(F.greatest(F.lit(TIMESTAMP_RANGE[0]), F.least(F.lit(TIMESTAMP_RANGE[1]), F.col("ts"))) / PERIOD_SECONDS).cast("bigint"))
         root = self.layout.path("events")
         periods = sorted(r[0] for r in events.select("month").distinct().collect())
         # Only the folders of the periods this batch touches are listed and read.
@@ -177,7 +180,7 @@ class FeedSink:
         prev_mark = prev.first()["mark"] if prev is not None else None
         # Greatest event time per file of this batch; a file's mark is the
         # greatest of all files that arrived before it (one row per file).
-        per_file = parsed.where(F.col("reason").isNull()).groupBy("received_at").agg(F.max("ts").alias("_m"))
+        per_file = parsed.where(F.col("reason").isNull() & F.col("ts").between(*TIMESTAMP_RANGE)).groupBy("received_at").agg(F.max("ts").alias("_m"))
         earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
         start = F.lit(prev_mark).cast("bigint")
         marks = per_file.select(
@@ -188,7 +191,7 @@ class FeedSink:
         counted = new.join(F.broadcast(marks), "received_at", "left").where(
             F.col("_mark").isNull() | (F.col("ts") >= F.col("_mark") - self.lateness_limit)
         )
-        partial = counted.groupBy(F.window(F.timestamp_seconds("ts"), "1 hour").start.alias("window_start")).agg(
+        partial = counted.groupBy(F.floor(F.col("ts") / 3600).alias("hour")).agg(
             F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")
         )
         _write(partial, lay.path("hourly"), batch_id)
@@ -264,10 +267,10 @@ def top_films(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Events per one-hour window of event time, too-late events left out."""
-    partial = spark.read.parquet(FeedLayout(root).path("hourly"))
+    """Events per one-hour window of event time, without too-late events and hours that no timestamp can hold."""
+    partial = spark.read.parquet(FeedLayout(root).path("hourly")).where((F.col("hour") * 3600).between(*TIMESTAMP_RANGE))
     return (
-        partial.groupBy("window_start")
+        partial.groupBy(F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"))
         .agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
         .select("window_start", F.col("ratings").cast("bigint"), (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
     )

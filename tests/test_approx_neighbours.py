@@ -9,11 +9,10 @@ from reelrank.sources.tables import read_table
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("exact_below", [0, 10**9])
-def test_recall_and_exact_cosines(spark, exact_below):
+def test_recall_and_exact_cosines(spark):
     ff = read_table(spark, data_dir("sf0.01"), "film_factors")
     exact = ranking.similar_films_all(ff).toPandas()
-    approx = ranking.approx_similar_films_all(ff, exact_below=exact_below).toPandas()
+    approx = ranking.approx_similar_films_all(ff).toPandas()
     vec = {r.film_id: [float(x) for x in r.features] for r in ff.collect()}
 
     def cos(a, b):
