@@ -41,11 +41,11 @@ def traits() -> list[Column]:
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
     """Weights of all traits and a constant, by Newton's method."""
     x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
+    w, penalty = np.zeros(x.shape[1]), ridge * x.var(axis=0) + 1e-9  # the same for traits of any scale
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (chance - y) / len(y) + ridge * w
-        curve = (x * (chance * (1 - chance))[:, None]).T @ x / len(y) + ridge * np.eye(len(w))
+        slope = x.T @ (chance - y) / len(y) + penalty * w
+        curve = (x * (chance * (1 - chance))[:, None]).T @ x / len(y) + np.diag(penalty)
         w -= np.linalg.solve(curve, slope)
     return w
 
