@@ -1 +1 @@
-SELECT film_id, title FROM films WHERE film_id IN (SELECT film_id FROM film_factors)
+SELECT film_id, title FROM films
