@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import json
 
-from reelrank.plans import catalog, data, ingest, model, report, training
+from reelrank.plans import catalog, data, ingest, model, report, streaming, training
 from reelrank.session import job_session
 
-MODULES = (catalog, data, ingest, model, report, training)
+MODULES = (catalog, data, ingest, model, report, streaming, training)
 
 
 def find_job(name: str):

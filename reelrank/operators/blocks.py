@@ -172,7 +172,7 @@ def block_pairs(qpacked: DataFrame, cpacked: DataFrame, layout: Layout) -> DataF
 
 
 def _matrix(flat, rank: int) -> np.ndarray:
-    return np.asarray(flat, dtype=np.float32).astype(np.float64).reshape(-1, rank)
+    return np.asarray(flat, dtype=np.float64).reshape(-1, rank)
 
 
 def _seq_dot(q: np.ndarray, c: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest id the factor model accepts: ids are stored as 32-bit integers.
@@ -52,6 +52,27 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").between(1, 5) & F.col("ts").isNotNull())
 
 
+def packed(first: str, *digits: str) -> Column:
+    """A bigint and one-digit numbers as one decimal that sorts by them in turn.
+
+    Spark keeps the maximum of a decimal in a hash table; that of a struct needs a sort.
+    """
+    value = F.col(first).cast("decimal(19,0)")
+    for name in digits:
+        value = (value * 10 + F.col(name)).cast("decimal(25,0)")
+    return value
+
+
+def leading(column: str, digits: int) -> Column:
+    """The first number of a ``packed`` column with so many digits."""
+    return F.floor(F.col(column) / F.lit(10**digits)).cast("bigint")
+
+
+def digit(column: str, place: int) -> Column:
+    """The one-digit number of a ``packed`` column at ``place``, counted from the end."""
+    return F.pmod(F.floor(F.col(column) / F.lit(10**place)), F.lit(10)).cast("int")
+
+
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """Each member's current rating of each film.
 
@@ -60,12 +81,11 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     partially on the map side, so a pair rated many times costs one row per
     map task in the shuffle.
     """
-    latest = F.max(F.struct(F.col("ts"), F.col("rating")))
     return (
         valid_ratings(ratings)
         .groupBy("member_id", "film_id")
-        .agg(latest.alias("_l"), F.count(F.lit(1)).alias("times"))
-        .select("member_id", "film_id", F.col("_l.rating").alias("rating"), F.col("_l.ts").alias("ts"), "times")
+        .agg(F.max(packed("ts", "rating")).alias("_l"), F.count(F.lit(1)).alias("times"))
+        .select("member_id", "film_id", digit("_l", 0).alias("rating"), leading("_l", 1).alias("ts"), "times")
     )
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.cleaning import digit, leading, packed
+
 _UNSIGNED = r"\A[0-9]+\z"
 CATALOG_FIELDS = 24
 GENRE_COUNT = 19
@@ -88,23 +90,24 @@ def upsert_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
     Existing rows count only with a rating from 1 to 5 and a time.  The
     greatest ``ts`` wins; on equal ``ts`` a feed event beats a table row, then
     the higher rating wins.  ``source`` tells where the winner came from.
-    Applying the same events again leaves the result unchanged.
+    Applying the same events again leaves the result unchanged.  A table that an
+    earlier merge wrote has a ``source`` too; its feed rows keep their precedence.
     """
+    folded = F.col("source") == "feed" if "source" in ratings.columns else F.lit(False)
     table = ratings.where(F.col("rating").between(1, 5) & F.col("ts").isNotNull()).select(
-        "member_id", "film_id", "rating", "ts", F.lit(0).alias("_feed")
+        "member_id", "film_id", "rating", "ts", folded.cast("int").alias("_feed")
     )
     feed = events.select("member_id", "film_id", "rating", "ts", F.lit(1).alias("_feed"))
-    best = F.max(F.struct("ts", "_feed", "rating")).alias("_w")
     return (
         table.unionByName(feed)
         .groupBy("member_id", "film_id")
-        .agg(best)
+        .agg(F.max(packed("ts", "_feed", "rating")).alias("_w"))
         .select(
             "member_id",
             "film_id",
-            F.col("_w.rating").alias("rating"),
-            F.col("_w.ts").alias("ts"),
-            F.when(F.col("_w._feed") == 1, "feed").otherwise("table").alias("source"),
+            digit("_w", 0).alias("rating"),
+            leading("_w", 2).alias("ts"),
+            F.when(digit("_w", 1) == 1, "feed").otherwise("table").alias("source"),
         )
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from reelrank.functions.vectors import dot, factor_rank
 from reelrank.operators import blocks
+from reelrank.operators.ranking import nearest_to, recommend_top_k, vector_of
 from reelrank.operators.scoring import actual_vs_predicted
 
 
@@ -141,16 +142,50 @@ def average_precision_at_k(ratings: DataFrame, member_factors: DataFrame, film_f
     return per.select("member_id", _ap_at_k(k).alias("ap"))
 
 
-def ranking_summary(per: DataFrame, k: int = 10) -> DataFrame:
-    """MAP@k, precision@k, MAP and NDCG@k averaged over members, with the member count."""
-    return per.agg(
-        F.avg(_ap_at_k(k)).alias("map_at_k"),
-        F.avg(F.col("hits_k") / F.lit(float(k))).alias("precision_at_k"),
-        F.avg(F.col("ap_sum") / F.col("n")).alias("mean_average_precision"),
-        F.avg(F.col("dcg_k") / _idcg(F.col("n"), k)).alias("ndcg_at_k"),
-        F.count(F.lit(1)).alias("members"),
+def top_k_sums(relevant: DataFrame, member_factors: DataFrame, film_factors: DataFrame, k: int = 10) -> DataFrame:
+    """Per counted member: n, and the sums behind AP@k, precision@k and NDCG@k.
+
+    Only the k best films of a member matter to these, so the relevant films are
+    joined with them and no other film is ranked.
+    """
+    members = member_factors.select("member_id").distinct()
+    pairs = relevant.select("member_id", "film_id").distinct().join(members, "member_id", "left_semi")
+    top = recommend_top_k(member_factors, film_factors, k).select("member_id", "film_id", "rank")
+    hits = pairs.join(top, ["member_id", "film_id"], "left").groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("rank")).alias("_ranks")
     )
 
+    def total(values):
+        return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+
+    return hits.select(
+        "member_id",
+        "n",
+        total(F.transform("_ranks", lambda r, i: (i + 1) / r)).alias("ap_k_sum"),
+        F.size("_ranks").alias("hits_k"),
+        total(F.transform("_ranks", lambda r: 1.0 / F.log2(r + 1.0))).alias("dcg_k"),
+    )
+
+
+def average_precision_at_k(ratings: DataFrame, member_factors: DataFrame, film_factors: DataFrame, k: int = 10) -> DataFrame:
+    """AP@k per member with factors and ratings, dividing by min(n, k)."""
+    return top_k_sums(ratings, member_factors, film_factors, k).select("member_id", _ap_at_k(k).alias("ap"))
+
+
+def _measures(k: int) -> dict:
+    """Each ranking measure as a mean over the rows of members."""
+    return {
+        "map_at_k": F.avg(_ap_at_k(k)),
+        "precision_at_k": F.avg(F.col("hits_k") / F.lit(float(k))),
+        "mean_average_precision": F.avg(F.col("ap_sum") / F.col("n")),
+        "ndcg_at_k": F.avg(F.col("dcg_k") / _idcg(F.col("n"), k)),
+    }
+
+
+def ranking_summary(per: DataFrame, k: int = 10, names=("map_at_k", "precision_at_k", "mean_average_precision", "ndcg_at_k")) -> DataFrame:
+    """The named measures averaged over members, with the member count."""
+    return per.agg(*[_measures(k)[name].alias(name) for name in names], F.count(F.lit(1)).alias("members"))
+
 
 def ranking_metrics(ratings: DataFrame, member_factors: DataFrame, film_factors: DataFrame, k: int = 10) -> DataFrame:
     """All four ranking measures in one row, every rated film relevant."""
@@ -158,11 +193,11 @@ def ranking_metrics(ratings: DataFrame, member_factors: DataFrame, film_factors:
 
 
 def map_at_k(ratings, member_factors, film_factors, k: int = 10) -> DataFrame:
-    return ranking_metrics(ratings, member_factors, film_factors, k).select("map_at_k", "members")
+    return ranking_summary(top_k_sums(ratings, member_factors, film_factors, k), k, ["map_at_k"])
 
 
 def precision_at_k(ratings, member_factors, film_factors, k: int = 10) -> DataFrame:
-    return ranking_metrics(ratings, member_factors, film_factors, k).select("precision_at_k", "members")
+    return ranking_summary(top_k_sums(ratings, member_factors, film_factors, k), k, ["precision_at_k"])
 
 
 def mean_average_precision(ratings, member_factors, film_factors, k: int = 10) -> DataFrame:
@@ -170,7 +205,7 @@ def mean_average_precision(ratings, member_factors, film_factors, k: int = 10) -
 
 
 def ndcg_at_k(ratings, member_factors, film_factors, k: int = 10) -> DataFrame:
-    return ranking_metrics(ratings, member_factors, film_factors, k).select("ndcg_at_k", "members")
+    return ranking_summary(top_k_sums(ratings, member_factors, film_factors, k), k, ["ndcg_at_k"])
 
 
 def apk_for_member(ratings: DataFrame, member_factors: DataFrame, film_factors: DataFrame, member: int, k: int = 10) -> DataFrame:
@@ -178,14 +213,11 @@ def apk_for_member(ratings: DataFrame, member_factors: DataFrame, film_factors:
 
     Fails when the member has no factors.
     """
-    from reelrank.operators.ranking import _one_vector
-
-    query = _one_vector(member_factors, "member_id", member, "member")
-    top = blocks.top_k(query, film_factors.select(F.col("film_id").alias("id"), "features"), k)
-    rated = ratings.where(F.col("member_id") == F.lit(member)).select(F.col("film_id").alias("c_id")).distinct()
+    top = nearest_to(vector_of(member_factors, "member_id", member, "member"), film_factors, "film_id", k)
+    rated = ratings.where(F.col("member_id") == F.lit(member)).select("film_id").distinct()
     n = rated.agg(F.count(F.lit(1)).alias("n"))
-    hits = top.join(rated, "c_id", "inner").withColumn("h", F.row_number().over(Window.orderBy("pos")))
-    s = hits.agg(F.sum(F.col("h") / F.col("pos")).alias("s"))
+    hits = top.join(rated, "film_id").withColumn("h", F.row_number().over(Window.orderBy("rank")))
+    s = hits.agg(F.sum(F.col("h") / F.col("rank")).alias("s"))
     # n and s are single aggregated rows; joining them on a constant keeps one row.
     one = n.withColumn("_k", F.lit(1)).join(s.withColumn("_k", F.lit(1)), "_k")
     return one.select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.cleaning import clean_members, latest_rating_per_pair
+
 from reelrank.functions.text import release_year
 
 
@@ -246,3 +248,26 @@ def genre_affinity(ratings: DataFrame, films: DataFrame, genres: DataFrame) -> D
         (F.col("ratings") / F.col("_total")).alias("share"),
         (F.col("_s") / F.col("ratings")).alias("mean_rating"),
     )
+
+
+def audience_genres(ratings: DataFrame, films: DataFrame, genres: DataFrame, members: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Ratings, raters and mean rating per genre for all members and by gender, occupation and age.
+
+    Only current ratings count, once under every genre of the film.  ``audience`` is
+    null for dimension ``all`` and for members whose value is unknown.  Ratings are
+    first summed per member and genre, so the four breakdowns multiply these sums only
+    and raters need no distinct count.
+    """
+    rated = latest_rating_per_pair(ratings).select("member_id", "film_id", "rating")
+    per_member = rated.join(film_genres(films, genres), "film_id").groupBy("member_id", "genre_id", "genre").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")
+    )
+    bucket = (F.floor(F.col("age") / 5) * 5).cast("int").cast("string")
+    values = {"all": F.lit(None).cast("string"), "gender": F.col("gender"), "occupation": F.col("occupation"), "age": bucket}
+    audiences = F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("audience")) for name, value in values.items()])
+    return (
+        per_member.join(clean_members(members, occupations), "member_id", "left")
+        .select("member_id", "genre_id", "genre", "_n", "_s", F.inline(audiences))
+        .groupBy("dimension", "audience", "genre_id", "genre")
+        .agg(F.sum("_n").alias("ratings"), F.count(F.lit(1)).alias("raters"), (F.sum("_s") / F.sum("_n")).alias("mean_rating"))
+    )

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
-from reelrank.functions.vectors import cosine, factor_rank, norm
+from reelrank.functions.vectors import cosine, dot, factor_rank, norm
 from reelrank.operators import blocks
 from reelrank.session import checkpoint_dir
 
@@ -52,33 +53,38 @@ def recommendations_with_titles(member_factors: DataFrame, film_factors: DataFra
     return attach_titles(recs, films).select("member_id", "rank", "film_id", "title", "score")
 
 
-def _one_vector(factors: DataFrame, key: str, value, what: str) -> DataFrame:
-    """The single factor row of ``value``; the job fails when it is missing."""
-    row = factors.where(F.col(key) == F.lit(value)).select(F.col(key).alias("id"), "features")
-    counted = row.groupBy().agg(F.count(F.lit(1)).alias("_n"), F.first("features").alias("features"))
-    return counted.select(
-        F.lit(value).cast("bigint").alias("id"),
-        F.when(F.col("_n") == 1, F.col("features"))
-        .otherwise(F.raise_error(F.lit(f"no factors for {what} {value}")))
-        .alias("features"),
-    )
+def vector_of(factors: DataFrame, key: str, value, what: str) -> list[float]:
+    """The one vector of ``value``; fails when it is missing or not unique."""
+    rows = factors.where(F.col(key) == F.lit(value)).select("features").take(2)
+    if len(rows) != 1 or not rows[0]["features"]:
+        raise ValueError(f"no factors for {what} {value}")
+    return rows[0]["features"]
+
+
+def nearest_to(vector: list[float], factors: DataFrame, key: str, k: int, measure=dot) -> DataFrame:
+    """``(rank, key, score)`` of the k best rows for one vector; null scores last, ties by key.
+
+    The vector is part of the plan, so every task of the scan keeps its own k best
+    rows and nothing else is moved.
+    """
+    value = measure(F.array(*map(F.lit, vector)), F.col("features"), rank=len(vector))
+    scored = factors.select(key, value.alias("score")).select(key, F.when(~F.isnan("score"), F.col("score")).alias("score"))
+    order = [F.col("score").desc_nulls_last(), F.col(key).asc()]
+    best = scored.orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, "score")
 
 
 def recommend_for_member(
     member_factors: DataFrame, film_factors: DataFrame, films: DataFrame, member: int, k: int = 10
 ) -> DataFrame:
     """Top k films with titles for one member; fails when the member has no factors."""
-    query = _one_vector(member_factors, "member_id", member, "member")
-    out = blocks.top_k(query, _as_vectors(film_factors, "film_id"), k)
-    recs = out.select(F.col("pos").alias("rank"), F.col("c_id").alias("film_id"), "score")
+    recs = nearest_to(vector_of(member_factors, "member_id", member, "member"), film_factors, "film_id", k)
     return attach_titles(recs, films).select("rank", "film_id", "title", "score")
 
 
 def _similar_to(factors: DataFrame, key: str, value, k: int, what: str) -> DataFrame:
     """Cosine of every vector with one query vector; the k best, nulls last, ties by id."""
-    query = _one_vector(factors, key, value, what)
-    out = blocks.top_k(query, _as_vectors(factors, key), k, metric="cosine")
-    return out.select(F.col("pos").alias("rank"), F.col("c_id").alias(key), F.col("score").alias("similarity"))
+    return nearest_to(vector_of(factors, key, value, what), factors, key, k, cosine).withColumnRenamed("score", "similarity")
 
 
 def similar_films(film_factors: DataFrame, film: int, k: int = 10) -> DataFrame:

@@ -89,3 +89,8 @@ def genre_affinity_per_member(spark: SparkSession, base: str) -> DataFrame:
     return profile.genre_affinity(
         read_table(spark, base, "film_ratings"), read_table(spark, base, "films"), read_table(spark, base, "genres")
     )
+
+
+def audience_genre_report(spark: SparkSession, base: str) -> DataFrame:
+    """How each audience group, by gender, occupation and age, rates each genre."""
+    return profile.audience_genres(*[read_table(spark, base, t) for t in ("film_ratings", "films", "genres", "members", "occupations")])

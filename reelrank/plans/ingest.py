@@ -7,6 +7,7 @@ tables) under the session's shared output folder and returns the written rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import ingest
 from reelrank.plans.output import new_output_path, write_and_read
@@ -39,6 +40,18 @@ def upsert_ratings_from_feed(spark: SparkSession, base: str) -> DataFrame:
     return write_and_read(merged, "ratings_merged")
 
 
+def compact_ratings_table(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Fold the feed's events into a new base table and start an empty change log beside it.
+
+    Both are written to a new folder, ``<path>/ratings`` and ``<path>/changes``; what was
+    there before stays as it is, so a run that stops midway changes nothing.
+    """
+    target = path or new_output_path(spark, "compacted")
+    events = ingest.rating_events(ingest.parse_rating_lines(read_table(spark, base, "rating_feed")))
+    write_and_read(events.where(F.lit(False)), "changes", f"{target}/changes")
+    return write_and_read(ingest.upsert_ratings(read_table(spark, base, "film_ratings"), events), "ratings", f"{target}/ratings")
+
+
 def _parsed_drops(spark, base):
     return ingest.parse_catalog_lines(read_table(spark, base, "catalog_drops")).persist()
 

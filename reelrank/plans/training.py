@@ -90,3 +90,32 @@ def model_round_trip(spark: SparkSession, base: str, path: str | None = None) ->
     target = path or new_output_path(spark, "model")
     save_model(read_table(spark, base, "member_factors"), read_table(spark, base, "film_factors"), target)
     return training.factors_as_rows(*load_model(spark, target))
+
+
+def onboard_new_members(spark: SparkSession, base: str, model_path: str | None = None, path: str | None = None, k: int = 10) -> DataFrame:
+    """Top k films for members that the saved model doesn't know, fitted to its film vectors.
+
+    The model with the new members added is saved at ``path``; the given one stays.
+    """
+    mf, ff = load_model(spark, model_path) if model_path else (read_table(spark, base, "member_factors"), read_table(spark, base, "film_factors"))
+    unknown = _ratings(spark, base).join(mf.select("member_id"), "member_id", "left_anti")
+    fitted = write_and_read(training.fit_new_members(unknown, ff), "new-members")
+    save_model(mf.unionByName(fitted.withColumn("features", F.col("features").cast("array<float>"))), ff, path or new_output_path(spark, "model"))
+    return ranking.recommend_top_k(fitted, ff, k)
+
+
+def tune_model(spark: SparkSession, base: str, ranks=(5, 10, 20), regularisations=(0.01, 0.1), path: str | None = None, k: int = 10) -> DataFrame:
+    """Compare settings on held-out ratings, then train and save the best on all of them.
+
+    Best is the greatest MAP@k, then the lowest error, the lowest rank and the greatest regularisation.
+    """
+    settings = [FactorParams(rank=r, reg_param=g) for r in ranks for g in regularisations]
+    results = training.compare_settings(_ratings(spark, base), settings, k)
+    order = [(-(m["map_at_k"] or 0.0), m["rmse"], p.rank, -p.reg_param) for p, m in zip(settings, results)]
+    best = order.index(min(order))
+    _train_and_save(spark, base, settings[best], path)
+    columns = ["train_rows", "test_rows", "scored_rows", "rmse", "map_at_k"]
+    rows = [(p.rank, p.reg_param, *[m[c] for c in columns], i == best) for i, (p, m) in enumerate(zip(settings, results))]
+    return spark.createDataFrame(
+        rows, "rank int, regularisation double, train_rows bigint, test_rows bigint, scored_rows bigint, rmse double, map_at_k double, best boolean"
+    )

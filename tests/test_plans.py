@@ -10,11 +10,11 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 JVM_ONLY = [
     (catalog, ["rating_distribution", "ratings_per_member", "films_per_year", "age_histogram", "dataset_profile",
                "film_rating_summary", "validate_ratings", "orphan_ratings", "film_genres", "to_interactions",
-               "genre_rating_summary", "member_activity", "ratings_per_day", "genre_affinity_per_member"]),
+               "genre_rating_summary", "member_activity", "ratings_per_day", "genre_affinity_per_member", "audience_genre_report"]),
     (data, ["split_random", "split_k_fold", "split_per_member", "release_years", "clean_titles", "tokenize_titles",
             "title_vocabulary", "sql_film_projection"]),
     (model, ["predict_pairs", "actual_vs_predicted", "score_with_cold_start", "regression_metrics", "relevant_films",
-             "member_cold_start_report", "popularity_baseline_metrics"]),
+             "member_cold_start_report", "popularity_baseline_metrics", "similar_films", "similar_members", "recommend_for_member"]),
     (ingest, ["rating_feed_latency"]),
 ]
 
@@ -40,3 +40,11 @@ def test_rating_parse_is_jvm_only(spark):
 def test_scans_are_pruned(spark):
     plan = _plan(catalog.rating_distribution(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<rating:int>" in plan
+
+
+def test_current_ratings_need_no_sorted_aggregate(spark):
+    from reelrank.operators.cleaning import latest_rating_per_pair
+    from reelrank.sources.tables import read_table
+
+    plan = _plan(latest_rating_per_pair(read_table(spark, data_dir("sf0.001"), "film_ratings")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

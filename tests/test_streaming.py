@@ -1,10 +1,20 @@
 """The streaming jobs end with the same results as the batch jobs over the whole feed."""
 
-import _checks.streaming as S
+import math
+
+import pytest
 from pyspark.sql import functions as F
-from reelrank.plans import ingest
+
 from reelrank.operators import ingest as ops
+from reelrank.plans import ingest
+from reelrank.plans import streaming as S
 from reelrank.sources.tables import read_table
+from tests.conftest import data_dir
+
+
+@pytest.fixture(scope="module")
+def sf001():
+    return data_dir("sf0.01")
 
 
 def _rows(df):
@@ -78,3 +88,25 @@ def test_hourly_counts_within_lateness_bounds(spark, sf001):
         assert lo.get(w, 0) <= n <= hi.get(w, 0), (w, n)
     for w, n in lo.items():
         assert w in got
+
+
+def test_folder_named_by_a_uri(spark, tmp_path):
+    base = data_dir("sf0.001")
+    streamed = S.stream_rating_feed(spark, base, path=f"file://{tmp_path}/feed")
+    assert _rows(streamed) == _rows(ingest.ingest_rating_files(spark, base).select(*streamed.columns))
+
+
+def test_live_error_equals_batch(spark, sf001):
+    events = {}
+    mf = {r.member_id: r.features for r in read_table(spark, sf001, "member_factors").collect()}
+    ff = {r.film_id: r.features for r in read_table(spark, sf001, "film_factors").collect()}
+    for e in ingest.ingest_rating_files(spark, sf001).select("*", F.to_date("received_at").alias("day")).collect():
+        known = e.member_id in mf and e.film_id in ff
+        events.setdefault(e.day, []).append(sum(a * b for a, b in zip(mf[e.member_id], ff[e.film_id])) - e.rating if known else None)
+    got = {r.day: r for r in S.live_model_error(spark, sf001).collect()}
+    assert set(got) == set(events)
+    for day, errors in events.items():
+        scored = [x for x in errors if x is not None]
+        assert (got[day].events, got[day].scored_events) == (len(errors), len(scored))
+        assert got[day].rmse == pytest.approx(math.sqrt(sum(x * x for x in scored) / len(scored)))
+        assert got[day].bias == pytest.approx(sum(scored) / len(scored))
