@@ -42,9 +42,12 @@ class WordCodes:
     """Codes of words, computed together for all new words of a slice.
 
     Once the table has ``limit`` entries, further words stay for one slice only.  That
-    costs time but never changes a result.
+    costs time but never changes a result.  A process keeps one table at a time: Python
+    workers outlive a job, and the tables of earlier jobs would fill their memory.
     """
 
+    in_use: WordCodes | None = None
+
     def __init__(self, code_new: Callable[[list[str]], list], limit: int = 1_200_000):
         self.code_new = code_new
         self.limit = limit
@@ -53,6 +56,10 @@ class WordCodes:
 
     def load(self, texts: Iterable[list[str]]) -> dict[str, object]:
         """The table, once it covers every word of ``texts``."""
+        if WordCodes.in_use is not self:
+            if WordCodes.in_use:
+                WordCodes.in_use.table, WordCodes.in_use.passing = {}, []
+            WordCodes.in_use = self
         for word in self.passing:
             del self.table[word]
         words = set().union(*texts)
