@@ -1,15 +1,17 @@
 """Search for benchmark items that training texts hold, also in edited form.
 
-Runs of ``SEED_WORDS`` words that few benchmark items share are the seeds.  Texts that
-hold a seed are joined to its items, and Smith-Waterman alignment by words scores the
-passage around the seed.  An item of any usual length with a fifth of its words changed
-still has three unchanged words in a row, so seeds of three words miss none.
+All runs of ``SEED_WORDS`` words of the benchmark items are seeds.  Texts that hold a
+seed are joined to its items, and Smith-Waterman alignment by words scores the passage
+around the seed.  An item of any usual length with a fifth of its words changed still has
+three unchanged words in a row, so seeds of three words miss none.  Those may be words
+that many items share, so common seeds count as well; items with too few words in the
+text for any alignment go before it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,6 @@ SEED_WORDS = 3
 PENALTY = 0.5  # for a changed, missing or extra word; an equal word gives one
 #: Share of an item's greatest score that counts as a copy: what is left with a fifth of the words changed.
 LEAST_SCORE = 0.7
-COMMON_SHARE = 0.05
 #: Benchmark words that a task holds at once; a larger benchmark is searched block by block.
 BLOCK_WORDS = 2_000_000
 
@@ -38,18 +39,18 @@ class BenchmarkIndex:
         self.vocabulary = {w: i + 1 for i, w in enumerate(sorted({w for _, words in self.items for w in words}))}
         self.numbers = [np.array([self.vocabulary[w] for w in words], dtype="int64") for _, words in self.items]
         self.lists = [numbers.tolist() for numbers in self.numbers]
-        self.shortest = min(map(len, self.lists), default=0)
+        self.sizes = np.array([len(numbers) for numbers in self.numbers], dtype="int64")
+        self.shortest = int(self.sizes.min()) if len(self.sizes) else 0
         seeds = [self.seeds(numbers) for numbers in self.numbers]
-        different = {n.tobytes(): s for n, s in zip(self.numbers, seeds)}  # copies of an item don't make its seeds common
-        spread = Counter(s for some in different.values() for s in set(some.tolist()))
-        most = max(2, int(COMMON_SHARE * len(different)))
-        found: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for i, some in enumerate(seeds):
-            rare = [(int(s), at) for at, s in enumerate(some) if spread[int(s)] <= most]
-            for s, at in rare or [(int(s), at) for at, s in enumerate(some)]:
-                found[s].append((i, at))
-        self.found = dict(found)
-        self.keys = np.array(sorted(found), dtype="int64")
+        counts = [len(some) for some in seeds]
+        every = np.concatenate([np.zeros(0, dtype="int64"), *seeds])
+        order = np.argsort(every, kind="stable")
+        self.keys, first = np.unique(every[order], return_index=True)
+        self.first = np.append(first, len(every))  # where each key's places in the items begin
+        self.item_of = np.repeat(np.arange(len(seeds)), counts)[order]
+        self.place_of = spans(np.zeros(len(seeds), dtype="int64"), np.array(counts, dtype="int64"))[order]
+        self.words = np.concatenate([np.zeros(0, dtype="int64"), *self.numbers])
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def seeds(self, numbers: np.ndarray) -> np.ndarray:
         """A number for each run of known words; an item shorter than a seed is padded with zeros."""
@@ -59,28 +60,34 @@ class BenchmarkIndex:
             out = out * (len(self.vocabulary) + 1) + padded[k : len(padded) - SEED_WORDS + 1 + k]
         return out
 
-    def matches(self, text: str | None) -> list[tuple[int | None, float, int, int]]:
+    def matches(self, text: str | None) -> Iterator[tuple[int | None, float, int, int]]:
         """``(item, score, first word, last word)`` of every item that the text holds a copy of."""
         number = self.vocabulary.get
         words = np.array([number(w, 0) for w in _WORD.findall((text or "").lower())], dtype="int64")
         if not len(words) or not len(self.keys):
-            return []
+            return
         # Only runs of words that the benchmark knows can be seeds; short items end in zeros.
         known = np.pad(words > 0, (0, SEED_WORDS - 1), constant_values=True)
         places = np.flatnonzero(np.all([known[k : k + len(words)] for k in range(SEED_WORDS)], axis=0) if self.shortest >= SEED_WORDS else words > 0)
         seeds = self.seeds(np.pad(words, (0, SEED_WORDS - 1)))[places]
         at = np.minimum(np.searchsorted(self.keys, seeds), len(self.keys) - 1)
         hit = self.keys[at] == seeds
-        places, seeds = places[hit], seeds[hit]
-        starts = defaultdict(list)
-        for place, seed in zip(places.tolist(), seeds.tolist()):
-            for item, at in self.found[seed]:
-                starts[item].append(place - at)
-        out = []
-        for item, begins in starts.items():
+        if not hit.any():
+            return
+        places, at = places[hit], at[hit]
+        places = places[np.argsort(at, kind="stable")]
+        keys, times = np.unique(at, return_counts=True)
+        counts = self.first[keys + 1] - self.first[keys]
+        found, key = spans(self.first[keys], counts), np.repeat(np.arange(len(keys)), counts)
+        likely = self.covered(np.unique(self.item_of[found]), words)
+        keep = np.isin(self.item_of[found], likely)
+        found, key = found[keep], key[keep]
+        begins = places[spans((np.cumsum(times) - times)[key], times[key])] - np.repeat(self.place_of[found], times[key])
+        items = np.repeat(self.item_of[found], times[key])
+        order = np.lexsort((begins, items))
+        for item, begins in zip(likely.tolist(), np.split(begins[order], np.searchsorted(items[order], likely[1:]))):
             size = len(self.numbers[item])
             best = (0.0, 0, 0)
-            begins = np.unique(begins)
             for group in np.split(begins, np.flatnonzero(np.diff(begins) > 2 * size) + 1):
                 low = max(0, int(group[0]) - size // 2)
                 passage = words[low : int(group[-1]) + 2 * size]
@@ -90,8 +97,20 @@ class BenchmarkIndex:
                 score, end = align(self.numbers[item], passage)
                 best = max(best, (score / size, max(low, low + end - size + 1), low + end))
             if best[0] >= LEAST_SCORE:
-                out.append((self.items[item][0], *best))
-        return out
+                yield self.items[item][0], *best
+
+    def covered(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Those of the items that have enough of their words anywhere in the text."""
+        inside = np.zeros(len(self.vocabulary) + 1, dtype=bool)
+        inside[words] = True
+        sizes = self.sizes[items]
+        there = inside[self.words[spans(self.starts[items], sizes)]]
+        return items[np.add.reduceat(there, np.cumsum(sizes) - sizes, dtype="int64") >= LEAST_SCORE * sizes]
+
+
+def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count says, one span after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -144,7 +163,7 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     for index in index_blocks(benchmark):
-        clean = F.pandas_udf(lambda texts, index=index: pd.Series([not index.value.matches(t) for t in texts], dtype=bool), "boolean")
+        clean = F.pandas_udf(lambda texts, index=index: pd.Series([next(index.value.matches(t), None) is None for t in texts], dtype=bool), "boolean")
         docs = docs.where(clean("text"))
     return docs
 

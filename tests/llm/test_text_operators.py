@@ -136,6 +136,18 @@ def test_benchmark_copies_are_found_when_edited(spark):
     assert sorted(r.doc_id for r in decontaminate.without_benchmark(docs, benchmark).collect()) == [2, 3, 4]
 
 
+def test_copies_of_items_from_one_template_are_found(spark):
+    words = prose(20, 40).split()
+    variant = lambda word: " ".join([*words[:20], word, *words[21:]])
+    items = [variant(f"word{i}") if i < 34 else prose(100 + i, 40) for i in range(100)]
+    docs = documents(spark, [f"{prose(21)} {variant('another')} {prose(22)}", prose(23)])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontaminate.benchmark_copies(docs.where("doc_id IS NOT NULL"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, i) for i in range(34)}
+    assert all(r.score > 0.95 for r in found)
+    assert 0 not in {r.doc_id for r in decontaminate.without_benchmark(docs, benchmark).collect()}
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(1)
     texts = [prose(i, 80) for i in range(400)]
