@@ -4,7 +4,7 @@ Each tree gives every vector a long string of bits, one for the side of each ran
 plane that it lies on, and keeps the strings in a sorted array.  A search descends all
 trees to the longest prefixes that match the query and then ascends in all of them at
 once, one bit a step, until enough vectors are below.  Those are ranked by their exact
-cosine.  Vectors are dealt to blocks with a forest each, and every query visits every
+cosine; of a few hundred vectors that is all of them.  Vectors are dealt to blocks with a forest each, and every query visits every
 block, so no task holds more than a block.
 """
 
@@ -23,6 +23,8 @@ from reelrank.sources.tables import read_table
 TREES, BITS = 64, 24
 #: Entries over all trees, as a share of a block's vectors, at which the ascent ends.
 ENOUGH = 0.5
+#: Different vectors besides the nearest that a search ranks at least, or all there are.
+LEAST_RANKED = 512
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 NEAREST = 5
 
@@ -42,8 +44,8 @@ class PrefixForest:
         sides = (vectors @ self.planes > 0).reshape(len(vectors), TREES, BITS)
         return sides @ (1 << np.arange(BITS - 1, -1, -1))
 
-    def candidates(self, queries: np.ndarray, enough: float):
-        """For each query the vectors below the nodes where the common ascent ends."""
+    def candidates(self, queries: np.ndarray, enough: float, least: int):
+        """For each query the vectors below the nodes where the common ascent ends: ``least`` or all at least."""
         strings = self.strings(queries)
         low, high = (np.zeros((BITS + 1, len(queries), TREES), dtype="int32") for _ in range(2))
         for tree, keys in enumerate(self.sorted):
@@ -51,12 +53,17 @@ class PrefixForest:
                 prefix = strings[:, tree] >> (BITS - level) << (BITS - level)
                 low[level, :, tree] = np.searchsorted(keys, prefix)
                 high[level, :, tree] = np.searchsorted(keys, prefix + (1 << (BITS - level)))
-        reached = (high - low).sum(axis=2) >= enough
+        # A query's own vector is below every node that it descends to, so it doesn't count.
+        reached = (high - low).sum(axis=2) >= enough + TREES
+        reached[0] = True
         level = BITS - reached[::-1].argmax(axis=0)  # the deepest level with enough below
         for query, at in enumerate(level):
             found = np.zeros(self.size, dtype=bool)
-            for tree in range(TREES):
-                found[self.order[tree, low[at, query, tree] : high[at, query, tree]]] = True
+            for at in range(at, -1, -1):
+                for tree in range(TREES):
+                    found[self.order[tree, low[at, query, tree] : high[at, query, tree]]] = True
+                if np.count_nonzero(found) >= least:
+                    break
             yield np.flatnonzero(found)
 
 
@@ -83,7 +90,7 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, nearest: int) -> list[
     first = np.searchsorted(group[members], np.arange(len(different) + 1))
     unit = lambda x: x / np.sqrt((x * x).sum(axis=1, keepdims=True))
     forest, out = PrefixForest(unit(different)), []
-    for query_id, query, some in zip(queries["vec_id"], asked, forest.candidates(unit(asked), ENOUGH * len(different))):
+    for query_id, query, some in zip(queries["vec_id"], asked, forest.candidates(unit(asked), ENOUGH * len(different), nearest + LEAST_RANKED)):
         scores = exact_cosines(different[some], query)
         if len(some) > nearest + 1:
             least = np.partition(scores, -nearest - 1)[-nearest - 1]

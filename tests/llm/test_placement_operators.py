@@ -1,6 +1,7 @@
 """Sharding, neighbour search, URL verdicts and the pipeline; all rows are invented."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -44,6 +45,19 @@ def test_neighbour_recall(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [3, 50, 200])
+def test_small_tables_give_all_nearest(spark, size):
+    vectors = np.random.default_rng(size).standard_normal((size, 24)).astype("f4")
+    rare = [(1000 + i, v[:8].tolist()) for i, v in enumerate(vectors[:9])]  # of another length
+    table = spark.createDataFrame([*((i, v.tolist()) for i, v in enumerate(vectors)), *rare], "vec_id bigint, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table).toPandas().sort_values(["query_id", "rank"])
+    for first, some in ((0, vectors), (1000, vectors[:9, :8])):
+        unit = some.astype("f8") / np.linalg.norm(some.astype("f8"), axis=1, keepdims=True)
+        for query, scores in enumerate(unit @ unit.T):
+            best = [first + i for i in np.argsort(-scores) if i != query][:5]
+            assert found[found.query_id == first + query].vec_id.tolist() == best
+
+
 def test_url_rules_and_words(spark):
     known = {
         "http://A.Net/x": ("a.net", "/x", "net/", "block"),
