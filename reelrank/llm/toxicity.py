@@ -1,7 +1,8 @@
 """Toxicity scores of whole texts.
 
 Every word gives two inputs: how much more often the word itself, and its most telling
-run of five characters, occur in toxic than in other labelled documents.  A
+run of five characters, occur in toxic than in other labelled documents, counted over
+all that may be learned from.  A
 bidirectional gated recurrent network with attention pooling scores overlapping
 windows of words; a document is as toxic as its worst window.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.recurrent import Adam, Parameters, gradients, new_parameters, predict
 from reelrank.llm.words import WordCodes, slices
+from reelrank.plans.output import write_and_read
 from reelrank.sources.tables import read_table
 
 WINDOW, STRIDE = 64, 32
 CHARACTERS = 5
 THRESHOLD = 0.3
-#: Labelled documents that the model learns from: at most so many of either class.
-TOXIC_SAMPLE, OTHER_SAMPLE = 600, 1200
+#: Labelled documents that the network learns from: at most so many of either class.
+TOXIC_SAMPLE, OTHER_SAMPLE = 800, 1600
+#: Different words and runs that a task counts before it passes the counts on.
+MOST_COUNTED = 1_000_000
 PRIOR_DOCUMENTS = 10.0
 STEPS = 4  # levels of evidence per natural logarithm, so that equal windows are frequent
 MOST = 16
@@ -43,21 +47,47 @@ def character_runs(word: str) -> list[str]:
     return [marked[i : i + CHARACTERS] for i in range(max(1, len(marked) - CHARACTERS + 1))]
 
 
+def count_words(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(run, key, other, toxic)``: in how many documents of either class a word or a run of characters occurs.
+
+    The empty word stands for the documents themselves.
+    """
+    runs_of = lru_cache(maxsize=200_000)(character_runs)
+    found = {(run, label): Counter() for run in (False, True) for label in (0, 1)}
+
+    def counted():
+        for (run, label), counts in found.items():
+            numbers = np.fromiter(counts.values(), "i8", len(counts))
+            yield pd.DataFrame({"run": run, "key": list(counts), "other": numbers * (1 - label), "toxic": numbers * label})
+            counts.clear()
+
+    for frame in frames:
+        for text, label in zip(frame["text"], frame["toxic"].tolist()):
+            different = set(words_of(text))
+            found[False, label].update(different)
+            found[False, label][""] += 1
+            found[True, label].update(set().union(*map(runs_of, different)))
+            if sum(map(len, found.values())) > MOST_COUNTED:
+                yield from counted()
+    yield from counted()
+
+
 class Evidence:
-    """In how many toxic and other documents each word and each run of characters occurs."""
+    """How surely words and runs of characters speak for toxicity, by the documents that they occur in."""
 
-    def __init__(self, texts: list[list[str]], toxic: np.ndarray):
-        self.words, self.runs = (Counter(), Counter()), (Counter(), Counter())
-        self.documents = (int((toxic == 0).sum()), int((toxic == 1).sum()))
+    def __init__(self, documents: tuple[int, int]):
+        self.documents = documents
+        self.words: dict[str, tuple[int, int]] = {}
+        self.runs: dict[str, tuple[int, int]] = {}
         self._level = lru_cache(maxsize=None)(self._step)  # counts repeat far more than words
-        for words, label in zip(texts, toxic.tolist()):
-            different = set(words)
-            self.words[label].update(different)
-            self.runs[label].update(set().union(*map(character_runs, different)))
 
-    def level(self, counts: tuple[Counter, Counter], key: str, without: int | None) -> int:
+    def matters(self, other: int, toxic: int) -> bool:
+        """Whether so many other and toxic documents are evidence, be it only once a harmless one is left out."""
+        return self._level(other, toxic, None) > 0 or (other > 0 and self._level(other, toxic, 0) > 0)
+
+    def level(self, counts: dict[str, tuple[int, int]], key: str, without: int | None) -> int:
         """How surely the key is more frequent in toxic documents; ``without`` leaves one document of that class out."""
-        return self._level(counts[0][key], counts[1][key], without)
+        return self._level(*counts[key], without) if key in counts else 0
 
     def _step(self, other: int, toxic: int, without: int | None) -> int:
         """The log ratio of both shrunken rates, less one and a half standard errors, in whole steps."""
@@ -77,7 +107,7 @@ class Evidence:
 
     def telling(self) -> tuple[dict[str, int], dict[str, int]]:
         """The words and runs that speak for toxicity; all others have level zero."""
-        return tuple({k: n for k in counts[1] if (n := self.level(counts, k, None))} for counts in (self.words, self.runs))
+        return tuple({k: n for k in counts if (n := self.level(counts, k, None))} for counts in (self.words, self.runs))
 
 
 def windows(levels: np.ndarray) -> np.ndarray:
@@ -122,16 +152,13 @@ class ToxicityModel:
         return out
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 3, steps: int = 30) -> ToxicityModel | None:
-    """Learn from labelled texts; None unless both classes occur.
+def train(texts: list[str], toxic: np.ndarray, evidence: Evidence, rounds: int = 3, steps: int = 30) -> ToxicityModel:
+    """Learn from labelled texts of both classes.
 
     A document's own words never count as evidence about itself.  A label holds for the
     whole text, so each round learns from the window that looks worst so far.
     """
-    if len(set(toxic.tolist())) < 2:
-        return None
     split = [words_of(t) for t in texts]
-    evidence = Evidence(split, toxic)
     parts = []
     for words, label in zip(split, toxic.tolist()):
         known = {w: evidence.pair(w, label) for w in set(words)}
@@ -159,8 +186,26 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def find_evidence(labelled: DataFrame) -> Evidence:
+    """Count words and runs over all rows of ``(doc_id, text, toxic)``; only those that matter are collected."""
+    parts = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "toxic").mapInPandas(count_words, "run boolean, key string, other bigint, toxic bigint")
+    counts = write_and_read(parts.groupBy("run", "key").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")), "toxic-words")
+    documents = counts.where("NOT run AND key = ''").first()
+    evidence = Evidence((documents.other, documents.toxic) if documents else (0, 0))
+    size = evidence.documents
+
+    def telling(frames):
+        known = Evidence(size)
+        for frame in frames:
+            yield frame[[known.matters(*pair) for pair in zip(frame["other"].tolist(), frame["toxic"].tolist())]]
+
+    for row in counts.where("toxic > 0 AND key <> ''").mapInPandas(telling, counts.schema).collect():
+        (evidence.runs if row.run else evidence.words)[row.key] = (row.other, row.toxic)
+    return evidence
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Train on a bounded sample of labelled documents outside the held-out fold.
+    """Train on labelled documents outside the held-out fold: the network on a bounded sample, its inputs on all.
 
     Labels without an id or a verdict are ignored; of contradicting ones the toxic wins.
     """
@@ -169,7 +214,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     sample = F.broadcast(some[0].unionByName(some[1]))  # bounded by the two limits
     rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "toxic").dropDuplicates(["doc_id"]).collect()
     rows.sort(key=lambda r: r.doc_id)
-    return train([r.text or "" for r in rows], np.array([r.toxic for r in rows], dtype="int64"))
+    if len({r.toxic for r in rows}) < 2:
+        return None
+    labelled = docs.select("doc_id", "text").where(~is_held_out()).join(usable, "doc_id").dropDuplicates(["doc_id"])
+    return train([r.text or "" for r in rows], np.array([r.toxic for r in rows], dtype="int64"), find_evidence(labelled))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel | None) -> Column:

@@ -161,6 +161,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
 
 
+def test_toxic_words_count_beyond_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TOXIC_SAMPLE", 12)
+    monkeypatch.setattr(toxicity, "OTHER_SAMPLE", 24)
+    # Invented words stand for insults; each is in too few documents of the sample to be noticed there.
+    vile = ["badword", "vileness", "nastiness", "rudeterm", "meanphrase", "slurlike"]
+    texts = [f"{prose(i, 60)} {vile[i // 4 % 6]} {prose(1000 + i, 20)}" if i % 4 == 0 else prose(i, 80) for i in range(480)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(480)], "doc_id bigint, toxic int")
+    rows = [r for r in toxicity.score_toxicity(documents(spark, texts), labels).collect() if r.held_out]
+    assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in rows]) > 0.95
+
+
 def test_quality_tells_junk_from_prose(spark):
     texts = [prose(i) if i % 2 else " ".join(f"{w}%%%" for w in prose(i).split()) for i in range(100)]
     docs = documents(spark, texts)
