@@ -98,7 +98,7 @@ class Evidence:
         prior = PRIOR_DOCUMENTS * documents / documents.sum()
         if not prior.all():
             return 0
-        rate = np.log((seen + prior) / (documents + PRIOR_DOCUMENTS))
+        rate = np.log((seen + prior) / documents)
         return min(MOST, max(0, round(STEPS * float(rate[1] - rate[0] - 1.5 * np.sqrt((1 / (seen + prior)).sum())))))
 
     def pair(self, word: str, without: int | None = None) -> int:
@@ -123,9 +123,24 @@ def inputs(levels: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel:
-    def __init__(self, network: Parameters, words: dict[str, int], runs: dict[str, int]):
+    """The network and its inputs.
+
+    It learns from both classes as if they were equally frequent.  Where that leaves texts
+    without any evidence above the share of toxic labels, all odds are lowered until such
+    texts score no more than that, and never more than half the threshold.
+    """
+
+    def __init__(self, network: Parameters, words: dict[str, int], runs: dict[str, int], toxic_share: float):
         self.network, self.words, self.runs = network, words, runs
         self.table: WordCodes | None = None
+        odds = lambda chance: chance / (1 - chance)
+        calm = float(predict(network, inputs(np.zeros((1, WINDOW), dtype="i2")))[0])
+        self.lowered = min(1.0, odds(min(toxic_share, THRESHOLD / 2)) / odds(calm))
+
+    def chances(self, rows: np.ndarray) -> np.ndarray:
+        """The score of each window."""
+        chance = predict(self.network, inputs(rows)).astype("f8")
+        return chance * self.lowered / (chance * self.lowered + 1 - chance)
 
     def _levels(self, words: list[str]) -> list[int]:
         runs = self.runs.get
@@ -135,7 +150,7 @@ class ToxicityModel:
         """The score of the worst window of each whole text."""
         self.table = self.table or WordCodes(self._levels)
         texts = [t or "" for t in texts]
-        calm = float(predict(self.network, inputs(np.zeros((1, WINDOW), dtype="i2")))[0])
+        calm = float(self.chances(np.zeros((1, WINDOW), dtype="i2"))[0])
         out = np.full(len(texts), calm)
         for a, b in slices(texts):
             split = [words_of(t) for t in texts[a:b]]
@@ -148,7 +163,7 @@ class ToxicityModel:
             still = np.bincount(owner[~busy] - a, minlength=b - a) > 0
             out[a:b][~still] = 0.0
             if len(uneasy):
-                np.maximum.at(out, uneasy, predict(self.network, inputs(rows[busy])))
+                np.maximum.at(out, uneasy, self.chances(rows[busy]))
         return out
 
 
@@ -178,7 +193,7 @@ def train(texts: list[str], toxic: np.ndarray, evidence: Evidence, rounds: int =
         for _ in range(steps):
             adam.update(gradients(network, x, y, weight))
         worst = predict(network, inputs(different))
-    return ToxicityModel(network, *evidence.telling())
+    return ToxicityModel(network, *evidence.telling(), evidence.documents[1] / sum(evidence.documents))
 
 
 def is_held_out() -> Column:
