@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.groups import whole_groups
+from reelrank.llm.groups import join_per_key, small_to_all, whole_groups
 from reelrank.plans.output import write_and_read
 from reelrank.sources.tables import read_table
 
@@ -32,8 +32,6 @@ CAPS = 24
 CAP_VECTORS, CELL_CAPS = 32, 32
 #: Vectors that a task compares at once; larger cells are cut into blocks of half the size.
 MOST_COMPARED = 2048
-#: Crowded cells that may be sent to all tasks; more are joined.
-MOST_BROADCAST = 1_000_000
 
 
 @lru_cache(maxsize=4)
@@ -135,9 +133,7 @@ def cap_links(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     listed = write_and_read(vectors.select("node", "copies", "family", "embedding").mapInPandas(partial(_cap_rows, words=words), kind), "vector-caps")
     number = F.explode(F.array_distinct(F.transform("caps", lambda c: F.floor(c / CELL_CAPS).cast("int")))).alias("number")
     crowded = listed.select("family", number).groupBy("family", "number").count().where(F.col("count") > MOST_COMPARED)
-    crowded = write_and_read(crowded.select("family", "number", F.ceil(2 * F.col("count") / MOST_COMPARED).cast("int").alias("blocks")), "crowded-cells")
-    if crowded.count() <= MOST_BROADCAST:
-        crowded = F.broadcast(crowded)
+    crowded = small_to_all(write_and_read(crowded.select("family", "number", F.ceil(2 * F.col("count") / MOST_COMPARED).cast("int").alias("blocks")), "crowded-cells"))
     placed = listed.select("*", number).join(crowded, ["family", "number"], "left").withColumn("block", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int"))
     # Each block meets itself and every other one.
     other = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("other")
@@ -169,8 +165,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     roots = connected_components(links.where("a <> b").select("a", "b"))
     judged = different.select("key", "node", "copies").join(counts, "node", "left").join(roots, "node", "left")
-    found = judged.select("key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
-    linked = keyed.select("vec_id", "key").join(found, "key").select("vec_id", "n_links", "component_id")
+    found = judged.select("key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("root", "node").alias("component_id"), F.col("copies").alias("n"))
+    linked = join_per_key(keyed.select("vec_id", "key"), found, "key").select("vec_id", "n_links", "component_id")
     alone = rows.where("NOT usable").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 

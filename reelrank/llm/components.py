@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.groups import join_per_key
 from reelrank.plans.output import write_and_read
 
 
@@ -13,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each step joins every node to the smallest neighbour of its neighbours (first
     through larger, then through smaller ones), which halves long chains.  A node's
-    neighbours are only ever reduced to a minimum, never gathered, so a large
-    component does not load one task.  Steps are written to the shared folder, so a
+    neighbours are only ever reduced to a minimum, and busy nodes' links stay where they
+    are, so a large component does not load one task.  Steps are written to the shared folder, so a
     lost executor costs one step at most.
     """
     ordered = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -22,11 +23,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         # Point each node's larger neighbours, and the node, at its smallest neighbour.
         both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("b").alias("n")).select("a", F.least("a", "m").alias("m"), "n")
+        large = join_per_key(both, least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         # Point each node's smaller neighbours, and the node, at the smallest of them.
-        down = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(down, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("s")).select("s.*")
+        down = large.groupBy("a").agg(F.min("b").alias("m"), F.count("b").alias("n"))
+        small = join_per_key(large, down, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("s")).select("s.*")
         state = write_and_read(small.where("a != b").distinct(), "component-links")
         # Stars, in which every node points at the smallest, stay as they are.
         now = state.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reelrank.llm.groups import small_to_all
 from reelrank.plans.output import write_and_read
 
 #: Segments per vector, from the coarsest summary to the finest.
@@ -127,7 +128,7 @@ def best_matches(vectors: DataFrame, anchors: DataFrame, keys: list[str], size:
     """The best vectors for each anchor and place, among those with equal ``keys``."""
     counts = vectors.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).join(anchors.groupBy(*keys).agg(F.count(F.lit(1)).alias("m")), keys)
     lanes = F.greatest(F.least(F.ceil(F.col("n") / SMALL_LANE), F.lit(SMALL_LANES)), F.ceil(F.col("n") / LANE_VECTORS))
-    grid = counts.select(*keys, lanes.cast("int").alias("lanes"), F.ceil(F.col("m") / PART_ANCHORS).cast("int").alias("parts"))
+    grid = small_to_all(write_and_read(counts.select(*keys, lanes.cast("int").alias("lanes"), F.ceil(F.col("m") / PART_ANCHORS).cast("int").alias("parts")), "search-grid"))
     every, one = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)), lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     columns = ["vec_id", "label", "embedding", "positives"]
     rows = vectors.withColumn("positives", F.lit(None).cast("array<double>")).join(grid, keys).select(*keys, *[c for c in columns if c not in keys], one("lanes").alias("lane"), every("parts").alias("part"), F.lit(True).alias("is_row"))

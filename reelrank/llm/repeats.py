@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.groups import whole_groups
+from reelrank.llm.groups import join_per_key, whole_groups
 from reelrank.plans.output import write_and_read
 from reelrank.sources.tables import read_table
 
@@ -212,11 +212,11 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """
     texts = docs.select(*text_key(), text_bytes().alias("content"))
     runs = write_and_read(texts.where(F.length("content") >= length).mapInArrow(partial(_stretch_rows, length=length), STRETCHES), "repeat-stretches")
-    shared = runs.groupBy("seed").count().where("count > 1").select("seed")
+    shared = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     where = F.struct("text_a", "text_b", "start", "starts", "lead")
     different = write_and_read(
         # Grouping by a struct makes Spark count copies before the shuffle, so a frequent seed is no burden.
-        runs.join(shared, "seed").groupBy(F.struct("seed", "stretch").alias("key")).agg(F.count(F.lit(1)).alias("copies"), F.min(where).alias("at")).select("key.*", "copies", "at.*"),
+        join_per_key(runs, shared, "seed").groupBy(F.struct("seed", "stretch").alias("key")).agg(F.count(F.lit(1)).alias("copies"), F.min(where).alias("at")).select("key.*", "copies", "at.*"),
         "repeat-candidates",
     )
     # Only places within one text are gathered here.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.groups import whole_groups
+from reelrank.llm.groups import join_per_key, whole_groups
 from reelrank.plans.output import write_and_read
 from reelrank.sources.tables import read_table
 
@@ -193,11 +193,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: i
     like others.  A null ``doc_id`` never names a group unless all its ids are null.
     """
     rows = write_and_read(with_fingerprints(docs, ["doc_id"], words), "fingerprints")
-    different = rows.groupBy("f").agg(F.min("doc_id").alias("first"))
+    different = rows.groupBy("f").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     roots = connected_components(fingerprint_links(different.select("f"), radius)).select(F.col("node").alias("f"), "root")
-    joined = different.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f"))
-    named = joined.select("f", F.min("first").over(Window.partitionBy("root")).alias("component_id"))
-    return rows.join(named, "f").select("doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
+    joined = write_and_read(different.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f")).withColumnRenamed("n", "documents"), "fingerprint-groups")
+    groups = joined.groupBy("root").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    named = join_per_key(joined, groups, "root").select("f", "component_id", F.col("documents").alias("n"))
+    return join_per_key(rows, named, "f").select("doc_id", F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -120,6 +120,22 @@ def test_repeats_equal_brute_force(spark, monkeypatch, most):
     assert Counter((r.doc_id, r.text or "") for r in cut.collect()) == Counter(zip((r.doc_id for r in docs.collect()), kept))
 
 
+def test_removed_bytes_equal_brute_force(spark, tmp_path):
+    """All columns of the report, for repeats of 400 bytes and more."""
+    shared = prose(31, 120)
+    texts = [*ODD, "z" * 900, prose(32, 40), f"{prose(33)} {shared} é {shared[:500]}", f"{shared[100:]}{prose(34)}", prose(35, 300), prose(35, 300)]
+    docs = documents(spark, texts).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    raw = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    seen = Counter(t[i : i + 400] for t in raw.values() for i in range(len(t) - 399))
+    expected = {}
+    for doc, text in raw.items():
+        gone = {i + k for i in range(len(text) - 399) if seen[text[i : i + 400]] > 1 for k in range(400)}
+        kept = bytes(b for i, b in enumerate(text) if i not in gone)
+        expected[doc] = (len(text), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).hexdigest())
+    assert {r.doc_id: tuple(r)[1:] for r in repeats.repeated_passages(spark, str(tmp_path)).collect()} == expected
+
+
 def test_cut_passages_count_as_runs():
     assert repeats.kept_parts(b"0123456789", [{"start": 1, "end": 3}, {"start": 3, "end": 5}, {"start": 7, "end": 8}]) == (b"05689", 2)
     assert hashlib.sha256(repeats.kept_parts(b"ab", None)[0]).hexdigest() == hashlib.sha256(b"ab").hexdigest()
@@ -161,6 +177,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
 
 
+@pytest.mark.parametrize("toxic, harmless", [(5, 100), (10, 60), (20, 20), (100, 300)])
+def test_clean_documents_stay_whatever_the_labels(spark, toxic, harmless):
+    # The toxic texts have nothing in common, so there is little or no evidence to learn.
+    docs = documents(spark, [prose(i, 60) for i in range(toxic + harmless)] + ["", None])
+    labels = spark.createDataFrame([(i, int(i < toxic)) for i in range(toxic + harmless)], "doc_id bigint, toxic int")
+    rows = [r for r in toxicity.score_toxicity(docs, labels).collect() if r.doc_id is None or r.doc_id >= toxic]
+    assert np.mean([r.predicted for r in rows]) < 0.05 and not any(r.predicted for r in rows if r.doc_id is None or r.doc_id >= toxic + harmless)
+
+
 def test_toxic_words_count_beyond_the_sample(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "TOXIC_SAMPLE", 12)
     monkeypatch.setattr(toxicity, "OTHER_SAMPLE", 24)
