@@ -274,6 +274,34 @@ def top_k_kernel(rank: int, k: int, metric: str):
     return run
 
 
+def unseen_top_k_kernel(rank: int, k: int):
+    """Per block pair: the k best candidates of each query, without the pairs in ``x_q`` and ``x_c``."""
+
+    def run(batches):
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                q_ids, c_ids = np.asarray(row.q_ids, dtype=np.int64), np.asarray(row.c_ids, dtype=np.int64)
+                q, c = _matrix(row.q_feats, rank), _matrix(row.c_feats, rank)
+                skipped = [np.asarray([] if x is None else x, dtype=np.int64) for x in (row.x_q, row.x_c)]
+                by_id = np.argsort(q_ids)
+                which = by_id[np.minimum(np.searchsorted(q_ids, skipped[0], sorter=by_id), len(q_ids) - 1)]
+                at = np.minimum(np.searchsorted(c_ids, skipped[1]), len(c_ids) - 1)
+                known = (q_ids[which] == skipped[0]) & (c_ids[at] == skipped[1])
+                order = np.argsort(which[known], kind="stable")
+                which, at = which[known][order], at[known][order]
+                step = max(1, _CHUNK_CELLS // max(1, len(c_ids)))
+                for lo in range(0, len(q_ids), step):
+                    s = _seq_dot(q[lo : lo + step], c)
+                    a, b = np.searchsorted(which, [lo, lo + len(s)])
+                    s[which[a:b] - lo, at[a:b]] = -np.inf
+                    idx = _row_top_k(s, k)
+                    score, ids = np.take_along_axis(s, idx, axis=1), c_ids[idx]
+                    query, place = np.nonzero(score > -np.inf)
+                    yield pd.DataFrame({"q_id": q_ids[lo + query], "c_id": ids[query, place], "score": score[query, place], "pos": (place + 1).astype(np.int32)})
+
+    return run
+
+
 def all_pairs_kernel(rank: int, metric: str, with_rank: bool):
     """Per block pair: every scored pair, ranked within the block when asked."""
 
@@ -413,6 +441,33 @@ def top_k(
     return partial.select("q_id", F.col("pos").cast("int").alias("pos"), "c_id", _norm_nan_to_null("score").alias("score"))
 
 
+#: Excluded pairs of a query block, on average.
+DEFAULT_EXCLUDED = 500_000
+
+
+def top_k_unseen(queries: DataFrame, cands: DataFrame, seen: DataFrame, k: int, rank: int | None = None, excluded: int = DEFAULT_EXCLUDED) -> DataFrame:
+    """As ``top_k`` by score, without the pairs in ``seen(q_id, c_id)``: ``(q_id, pos, c_id, score)``.
+
+    Seen pairs travel to the one pair of blocks that could score them.  Query blocks shrink
+    when there are many, so a block pair holds about ``excluded`` of them.
+    """
+    n_q, n_c, rank, par = _sizes(queries, cands, rank)
+    # A member's pairs are one list for each candidate block, so its length is bounded by the block.
+    fits = max(1, min(DEFAULT_QUERY_BLOCK, n_q * excluded // max(1, seen.count())))
+    layout = plan_layout(n_q, n_c, rank, par, query_block=fits)
+    lists = (
+        seen.select(_block_of("q_id", layout.query_blocks).alias("qblk"), _block_of("c_id", layout.candidate_blocks).alias("cblk"), "q_id", "c_id")
+        .groupBy("qblk", "cblk")
+        .agg(F.collect_list(F.struct("q_id", "c_id")).alias("_x"))
+        .select("qblk", "cblk", F.col("_x.q_id").alias("x_q"), F.col("_x.c_id").alias("x_c"))
+    )
+    asked = pack_queries(queries, layout).join(lists, ["qblk", "cblk"], "left")
+    partial = block_pairs(asked, pack_candidates(cands, layout), layout).mapInPandas(unseen_top_k_kernel(rank, k), _TOPK_SCHEMA)
+    if layout.candidate_blocks > 1:
+        partial = partial.withColumn("pos", F.row_number().over(Window.partitionBy("q_id").orderBy(F.desc("score"), "c_id"))).where(F.col("pos") <= k)
+    return partial.select("q_id", F.col("pos").cast("int").alias("pos"), "c_id", "score")
+
+
 def all_pairs(
     queries: DataFrame,
     cands: DataFrame,

@@ -42,6 +42,13 @@ def recommend_top_k(member_factors: DataFrame, film_factors: DataFrame, k: int =
     return out.select(F.col("q_id").alias("member_id"), F.col("pos").alias("rank"), F.col("c_id").alias("film_id"), "score")
 
 
+def recommend_unrated(member_factors: DataFrame, film_factors: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The k best films of every member with factors among those that ``ratings`` has no row of theirs for."""
+    seen = ratings.select(F.col("member_id").alias("q_id"), F.col("film_id").alias("c_id")).distinct()
+    out = blocks.top_k_unseen(_as_vectors(member_factors, "member_id"), _as_vectors(film_factors, "film_id"), seen, k)
+    return out.select(F.col("q_id").alias("member_id"), F.col("pos").alias("rank"), F.col("c_id").alias("film_id"), "score")
+
+
 def attach_titles(recs: DataFrame, films: DataFrame) -> DataFrame:
     """Add each film's title (null when the film has no row) with one left join."""
     return recs.join(films.select("film_id", "title"), "film_id", "left")

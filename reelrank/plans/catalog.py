@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import cleaning, profile
+from reelrank.operators import cleaning, profile, together
 from reelrank.plans.output import write_and_read
 from reelrank.sources.tables import read_table
 
@@ -94,3 +94,8 @@ def genre_affinity_per_member(spark: SparkSession, base: str) -> DataFrame:
 def audience_genre_report(spark: SparkSession, base: str) -> DataFrame:
     """How each audience group, by gender, occupation and age, rates each genre."""
     return profile.audience_genres(*[read_table(spark, base, t) for t in ("film_ratings", "films", "genres", "members", "occupations")])
+
+
+def films_rated_together(spark: SparkSession, base: str, k: int = 10, min_common: int = 5) -> DataFrame:
+    """For every film, the films that the same members rate most alike; films without factors get neighbours too."""
+    return together.films_rated_together(cleaning.latest_rating_per_pair(read_table(spark, base, "film_ratings")), k, min_common)

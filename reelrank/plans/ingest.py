@@ -33,11 +33,11 @@ def rejected_rating_lines(spark: SparkSession, base: str) -> DataFrame:
     return write_and_read(ingest.rejected_rating_lines(parsed), "rating_quarantine")
 
 
-def upsert_ratings_from_feed(spark: SparkSession, base: str) -> DataFrame:
+def upsert_ratings_from_feed(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Merge the feed's events into the ratings table, latest rating per pair; written."""
     events = ingest.rating_events(ingest.parse_rating_lines(read_table(spark, base, "rating_feed")))
     merged = ingest.upsert_ratings(read_table(spark, base, "film_ratings"), events)
-    return write_and_read(merged, "ratings_merged")
+    return write_and_read(merged, "ratings_merged", path)
 
 
 def compact_ratings_table(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
@@ -72,13 +72,13 @@ def rejected_catalog_lines(spark: SparkSession, base: str) -> DataFrame:
     return write_and_read(ingest.rejected_catalog_lines(parsed), "catalog_quarantine")
 
 
-def upsert_films_from_catalog(spark: SparkSession, base: str) -> DataFrame:
+def upsert_films_from_catalog(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Apply all catalogue drops to the film table in delivery order; quarantine and write."""
     parsed = _parsed_drops(spark, base)
     try:
         write_and_read(ingest.rejected_catalog_lines(parsed), "catalog_quarantine")
         merged = ingest.upsert_films(read_table(spark, base, "films"), ingest.catalog_records(parsed))
-        return write_and_read(merged, "films_merged")
+        return write_and_read(merged, "films_merged", path)
     finally:
         parsed.unpersist()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import ranking, splits, training
 from reelrank.operators.training import FactorParams
+from reelrank.plans import ingest
 from reelrank.plans.output import new_output_path, write_and_read
 from reelrank.sources.model_store import load_model, path_exists, save_model
 from reelrank.sources.tables import read_table
@@ -119,3 +120,20 @@ def tune_model(spark: SparkSession, base: str, ranks=(5, 10, 20), regularisation
     return spark.createDataFrame(
         rows, "rank int, regularisation double, train_rows bigint, test_rows bigint, scored_rows bigint, rmse double, map_at_k double, best boolean"
     )
+
+
+def refresh_recommendations(spark: SparkSession, base: str, path: str | None = None, k: int = 10) -> DataFrame:
+    """Nightly job: merge what has arrived, retrain, and recommend films that members haven't rated.
+
+    Everything is written under ``path``: the merged ``ratings`` and ``films``, the
+    ``model``, and the titled ``recommendations``, which are returned.  Lines of the feed and
+    the catalogue that can't be read go to quarantine tables.
+    """
+    target = path or new_output_path(spark, "refresh")
+    ingest.rejected_rating_lines(spark, base)
+    ratings = ingest.upsert_ratings_from_feed(spark, base, f"{target}/ratings")
+    films = ingest.upsert_films_from_catalog(spark, base, f"{target}/films")
+    save_model(*training.fit_factors(training.training_input(ratings)), f"{target}/model")
+    best = ranking.recommend_unrated(*load_model(spark, f"{target}/model"), ratings, k)
+    titled = ranking.attach_titles(best, films).select("member_id", "rank", "film_id", "title", "score")
+    return write_and_read(titled, "recommendations", f"{target}/recommendations")
