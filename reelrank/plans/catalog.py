@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import cleaning, profile, together
+from reelrank.operators import cleaning, history, profile, together
 from reelrank.plans.output import write_and_read
 from reelrank.sources.tables import read_table
 
@@ -99,3 +99,8 @@ def audience_genre_report(spark: SparkSession, base: str) -> DataFrame:
 def films_rated_together(spark: SparkSession, base: str, k: int = 10, min_common: int = 5) -> DataFrame:
     """For every film, the films that the same members rate most alike; films without factors get neighbours too."""
     return together.films_rated_together(cleaning.latest_rating_per_pair(read_table(spark, base, "film_ratings")), k, min_common)
+
+
+def rolling_film_audience(spark: SparkSession, base: str, days: int = 28) -> DataFrame:
+    """For each film and day with ratings, the ratings and different raters of the last ``days`` days."""
+    return history.rolling_audience(read_table(spark, base, "film_ratings"), days)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import ingest
+from reelrank.operators import history, ingest
 from reelrank.plans.output import new_output_path, write_and_read
-from reelrank.sources.tables import read_table
+from reelrank.sources.ratings_table import RatingsTable
+from reelrank.sources.tables import read_table, table_path
 
 
 def ingest_rating_files(spark: SparkSession, base: str) -> DataFrame:
@@ -40,16 +41,43 @@ def upsert_ratings_from_feed(spark: SparkSession, base: str, path: str | None =
     return write_and_read(merged, "ratings_merged", path)
 
 
+def _feed_events(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.rating_events(ingest.parse_rating_lines(read_table(spark, base, "rating_feed")))
+
+
 def compact_ratings_table(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Fold the feed's events into a new base table and start an empty change log beside it.
+    """Merge the feed into the ratings table under ``path`` and fold all changes into a new base.
 
-    Both are written to a new folder, ``<path>/ratings`` and ``<path>/changes``; what was
-    there before stays as it is, so a run that stops midway changes nothing.
+    A new table starts from ``film_ratings``.  Base and changes are switched in one step, so a
+    run that stops midway leaves the merged ratings as they were.
     """
-    target = path or new_output_path(spark, "compacted")
-    events = ingest.rating_events(ingest.parse_rating_lines(read_table(spark, base, "rating_feed")))
-    write_and_read(events.where(F.lit(False)), "changes", f"{target}/changes")
-    return write_and_read(ingest.upsert_ratings(read_table(spark, base, "film_ratings"), events), "ratings", f"{target}/ratings")
+    table = RatingsTable(spark, path or new_output_path(spark, "ratings-table"))
+    table.create(table_path(base, "film_ratings"))
+    events = _feed_events(spark, base)
+    last = events.agg(F.max("received_at").cast("string")).first()[0]
+    if last:
+        table.merge(last, events)
+    table.compact()
+    return table.read()
+
+
+def version_ratings_table(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Publish a version of the ratings table for each day of arrivals; returns what each version changed.
+
+    The table under ``path`` starts from ``film_ratings``.  Days that it has already are left
+    alone, so a later run goes on after them, and ``RatingsTable.read(day)`` gives the
+    ratings as of any day.
+    """
+    table = RatingsTable(spark, path or new_output_path(spark, "ratings-versions"))
+    table.create(table_path(base, "film_ratings"))
+    arrived = F.to_date("received_at").cast("string")
+    events = _feed_events(spark, base).where(arrived > table.latest().label)
+    found = table.write_changes(history.daily_changes(table.read(), events).withColumn("arrived", F.col("day")), "arrived")
+    every = [r[0] for r in events.select(arrived).distinct().collect()]  # one row per day
+    changed = {str(r[0]) for r in spark.read.parquet(found).select("day").distinct().collect()} if every else set()
+    table.add({day: f"{found}/arrived={day}" if day in changed else None for day in every})
+    changes = "day date, member_id bigint, film_id bigint, change string, rating int, ts bigint, old_rating int, old_ts bigint"
+    return spark.read.schema(changes).parquet(*table.latest().changes) if table.latest().changes else spark.createDataFrame([], changes)
 
 
 def _parsed_drops(spark, base):
@@ -86,3 +114,14 @@ def upsert_films_from_catalog(spark: SparkSession, base: str, path: str | None =
 def rating_feed_latency(spark: SparkSession, base: str) -> DataFrame:
     """Per feed file: lines, accepted and rejected lines, mean and greatest event delay."""
     return ingest.feed_latency(read_table(spark, base, "rating_feed"))
+
+
+def ratings_with_film_history(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Every rating with the catalogue entry in force when it was made; the history is written to ``path``."""
+    parsed = _parsed_drops(spark, base)
+    try:
+        write_and_read(ingest.rejected_catalog_lines(parsed), "catalog_quarantine")
+        entries = write_and_read(history.film_history(read_table(spark, base, "films"), ingest.catalog_records(parsed)), "film_history", path)
+    finally:
+        parsed.unpersist()
+    return history.with_film_history(read_table(spark, base, "film_ratings"), entries)

@@ -17,9 +17,14 @@ TABLE_NAMES = (
 )
 
 
+def table_path(base: str, name: str) -> str:
+    """Where table ``name`` of the data set in folder ``base`` is stored."""
+    return f"{base.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base, name))
 
 
 def register_views(spark: SparkSession, base: str, names=TABLE_NAMES) -> None:

@@ -37,8 +37,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from reelrank.operators.ingest import parse_rating_lines, rating_events, rejected_rating_lines, upsert_ratings
+from reelrank.operators.ingest import parse_rating_lines, rating_events, rejected_rating_lines
 from reelrank.sources.model_store import path_exists
+from reelrank.sources.ratings_table import RatingsTable
 
 FEED_SCHEMA = T.StructType(
     [
@@ -105,8 +106,9 @@ def _write(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | No
 class FeedSink:
     """``foreachBatch`` handler that turns raw feed lines into the outputs above."""
 
-    def __init__(self, layout: FeedLayout, late_after: int = DAY_SECONDS, lateness_limit: int = 36 * 3600):
+    def __init__(self, layout: FeedLayout, late_after: int = DAY_SECONDS, lateness_limit: int = 36 * 3600, ratings: RatingsTable | None = None):
         self.layout = layout
+        self.ratings = ratings  # a table that every batch is merged into
         self.late_after = late_after
         self.lateness_limit = lateness_limit
 
@@ -118,6 +120,8 @@ class FeedSink:
             _write(rejected_rating_lines(parsed), lay.path("quarantine"), batch_id)
             new = self._new_events(spark, parsed, batch_id).persist()
             try:
+                if self.ratings:
+                    self.ratings.merge(f"batch {batch_id:012d}", new)
                 self._late(new, batch_id)
                 self._running_counts(spark, new, batch_id)
                 self._hourly(spark, parsed, new, batch_id)
@@ -274,22 +278,3 @@ def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
         .select("window_start", F.col("ratings").cast("bigint"), (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
     )
-
-
-def upserted_ratings(spark: SparkSession, ratings: DataFrame, root: str) -> DataFrame:
-    """The ratings table with every streamed event merged in, latest rating per pair.
-
-    The event store acts as the table's change log: merging is a per-pair
-    maximum, so the result does not depend on batch boundaries or replays.
-    """
-    return upsert_ratings(ratings, events(spark, root))
-
-
-def compact_ratings(spark: SparkSession, ratings: DataFrame, root: str, path: str) -> DataFrame:
-    """Write the ratings table with all streamed events merged in, and return it.
-
-    The written table can serve as the next base; re-running over the same
-    events writes the same rows.
-    """
-    upserted_ratings(spark, ratings, root).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
