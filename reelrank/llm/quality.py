@@ -79,7 +79,8 @@ def prior_documents(groups: DataFrame, centre: Column) -> float:
 def site_quality(docs: DataFrame, chance: Column, host: Column, path: Column) -> DataFrame:
     """``(doc_id, text_chance, host_chance, path_chance, score, keep)`` for every row.
 
-    A document does not vouch for its own site: its part is taken out of the path's sum.
+    A document does not vouch for its own site: its part is taken out of the sums of its
+    path and its host, so one that is alone on its host is judged by the text only.
     Null hosts and paths are groups of their own.  Rows with ``score`` of one half or more
     are worth keeping.
     """
@@ -89,11 +90,12 @@ def site_quality(docs: DataFrame, chance: Column, host: Column, path: Column) ->
     whole = hosts.agg(F.sum("total") / F.sum("n")).first()[0]
     centre = F.lit(0.5 if whole is None else whole)
     weight = prior_documents(hosts, centre)
-    hosts = hosts.select("host", ((F.col("total") + weight * centre) / (F.col("n") + weight)).alias("host_chance"))
+    shrunk = lambda total, n, prior, towards: (total + prior * towards) / (n + prior)
+    hosts = hosts.select("host", F.col("total").alias("host_total"), F.col("n").alias("host_n"))
     paths = paths.join(hosts, "host")
-    own_weight = prior_documents(paths, F.col("host_chance"))
-    path_chance = (F.col("total") - F.col("p") + own_weight * F.col("host_chance")) / (F.col("n") - 1 + own_weight)
-    joined = rows.join(paths, ["host", "path"]).withColumn("path_chance", path_chance)
+    own_weight = prior_documents(paths, shrunk(F.col("host_total"), F.col("host_n"), weight, centre))
+    joined = rows.join(paths, ["host", "path"]).withColumn("host_chance", shrunk(F.col("host_total") - F.col("p"), F.col("host_n") - 1, weight, centre))
+    joined = joined.withColumn("path_chance", shrunk(F.col("total") - F.col("p"), F.col("n") - 1, own_weight, F.col("host_chance")))
     odds = log_odds(F.col("p")) - log_odds(centre) + log_odds(F.col("path_chance"))
     scored = joined.withColumn("score", 1 / (1 + F.exp(-odds)))
     return scored.select("doc_id", F.col("p").alias("text_chance"), "host_chance", "path_chance", "score", (F.col("score") >= 0.5).alias("keep"))

@@ -205,6 +205,14 @@ def test_quality_tells_junk_from_prose(spark):
     assert len(judged) == 102 and all(r.keep == bool(r.doc_id % 2) for r in judged if r.doc_id is not None)
 
 
+def test_a_document_does_not_vouch_for_its_own_host(spark):
+    """One document per host: whatever its text says, the site adds nothing to it."""
+    docs = spark.createDataFrame([(i, p, f"host{i}", "x") for i, p in enumerate([0.1, 0.9, 0.9, 0.5])], "doc_id bigint, p double, host string, path string")
+    judged = {r.doc_id: r for r in quality.site_quality(docs, docs.p, docs.host, docs.path).collect()}
+    assert all(r.host_chance == pytest.approx(0.6) and r.path_chance == pytest.approx(0.6) for r in judged.values())
+    assert all(judged[i].score == pytest.approx(p) for i, p in enumerate([0.1, 0.9, 0.9, 0.5]))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a"]).limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
