@@ -21,20 +21,25 @@ LEVELS = 4  # bits per dimension
 GROUP_ROWS = 500_000
 
 
-def ordinal(name: str, kind: str) -> Column:
-    """A number in the order of the column's values; for texts, of their first seven bytes."""
-    if kind == "string":
-        return F.conv(F.hex(F.rpad(F.substring(F.col(name).cast("binary"), 1, 7), 7, F.lit(b"\0"))), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def text_cuts(df: DataFrame, name: str) -> list[str]:
+    """Texts that cut the column into runs of about as many rows, from Spark's range partitioning of whole values."""
+    values = df.select(F.col(name).alias("value")).where("value IS NOT NULL").repartitionByRange(1 << LEVELS, "value")
+    last = values.groupBy(F.spark_partition_id()).agg(F.max("value").alias("value"))
+    return sorted({r.value for r in last.collect()})[:-1]  # at most one row for each range
 
 
 def quantised(df: DataFrame, dimensions: list[str]) -> list[Column]:
     """Each dimension's place among its quantiles, 0 for null."""
     kinds = dict(df.dtypes)
-    numbers = {d: ordinal(d, kinds[d]) for d in dimensions}
+    numbers = [d for d in dimensions if kinds[d] != "string"]
     shares = [i / (1 << LEVELS) for i in range(1, 1 << LEVELS)]
-    cuts = df.agg(*[F.percentile_approx(n, shares, 1000).alias(f"q{i}") for i, n in enumerate(numbers.values())]).first()
-    return [sum((F.coalesce(n > F.lit(cut), F.lit(False)).cast("int") for cut in sorted(set(cuts[i] or []))), F.lit(0)) for i, n in enumerate(numbers.values())]
+    found = df.agg(F.lit(0), *[F.percentile_approx(F.col(n).cast("double"), shares, 1000).alias(f"q{i}") for i, n in enumerate(numbers)]).first()
+    places = []
+    for d in dimensions:
+        cuts = text_cuts(df, d) if kinds[d] == "string" else sorted(set(found[f"q{numbers.index(d)}"] or []))
+        above = [F.coalesce((F.col(d) > F.lit(cut)), F.lit(False)).cast("int") for cut in cuts]
+        places.append(sum(above, F.lit(0)))
+    return places
 
 
 def hilbert_index(place: Column, dimensions: int) -> Column:
@@ -88,6 +93,16 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], id_column: str, shards:
     return numbered.withColumn("shard", shard).withColumn("slot", F.col("slot") - first)
 
 
+def write_shards(df: DataFrame, dimensions: list[str], id_column: str, path: str, shards: int = SHARDS) -> None:
+    """Write the rows as Parquet files of one shard each, in the order of the curve.
+
+    Parquet keeps the least and greatest value of each file, so readers that filter on a
+    dimension open only the files of shards that can hold a match.
+    """
+    dealt = hilbert_shards(df, dimensions, id_column, shards)
+    dealt.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
     """The shard and slot of every document, near others of its source, language and length."""
     docs = read_table(spark, base, "documents")

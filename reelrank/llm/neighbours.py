@@ -22,7 +22,7 @@ from reelrank.sources.tables import read_table
 
 TREES, BITS = 64, 24
 #: Entries over all trees, as a share of a block's vectors, at which the ascent ends.
-ENOUGH = 0.5
+ENOUGH = 1.2
 #: Different vectors besides the nearest that a search ranks at least, or all there are.
 LEAST_RANKED = 512
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048

@@ -1,6 +1,7 @@
 """Sharding, neighbour search, URL verdicts and the pipeline; all rows are invented."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,24 @@ def test_shards_are_even_and_gapless(spark):
     assert hilbert.hilbert_shards(df.limit(0), ["source"], "doc_id").count() == 0
 
 
+def test_filters_open_few_shards(spark, tmp_path):
+    """Sources that start alike still lie apart, and file statistics exclude most shards."""
+    rows = [(i, f"https://www.example.com/{chr(97 + i % 20)}", i * 7919 % 1000) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, source string, size int")
+    hilbert.write_shards(df, ["source", "size"], "doc_id", str(tmp_path / "shards"))
+    ranges = []
+    for file in (tmp_path / "shards").rglob("*.parquet"):
+        groups = pq.ParquetFile(file).metadata
+        columns = {groups.schema.column(c).name: c for c in range(groups.num_columns)}
+        stats = [groups.row_group(g).column(columns[c]).statistics for c in ("source", "size") for g in range(groups.num_row_groups)]
+        ranges.append([(min(s.min for s in some), max(s.max for s in some)) for some in (stats[: len(stats) // 2], stats[len(stats) // 2 :])])
+    opened = lambda at, value: sum(r[at][0] <= value <= r[at][1] for r in ranges)
+    assert len(ranges) == 16
+    assert np.mean([opened(0, f"https://www.example.com/{chr(97 + i)}") for i in range(20)]) <= 7
+    assert np.mean([opened(1, size) for size in range(0, 1000, 50)]) <= 7
+    assert spark.read.parquet(str(tmp_path / "shards")).count() == 4000
+
+
 def test_neighbour_recall(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((3000, 24)).astype("f4")
@@ -40,7 +59,7 @@ def test_neighbour_recall(spark):
         scores[query] = -2
         least = np.sort(scores)[-5]
         hits += (found[found.query_id == query].score >= least - 1e-9).sum()
-    assert hits >= 0.9 * 5 * 60 and len(found) == 300
+    assert hits >= 0.95 * 5 * 60 and len(found) == 300
     assert found[found.query_id == 50].sort_values("rank").vec_id.tolist() == [100, 101, 102, 103, 104]
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
