@@ -57,6 +57,8 @@ def count_words(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def counted():
         for (run, label), counts in found.items():
+            if not counts:
+                continue  # Spark can't convert a text column without rows
             numbers = np.fromiter(counts.values(), "i8", len(counts))
             yield pd.DataFrame({"run": run, "key": list(counts), "other": numbers * (1 - label), "toxic": numbers * label})
             counts.clear()

@@ -177,6 +177,12 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
 
 
+def test_words_are_counted_in_tasks_with_one_class(spark):
+    table = spark.createDataFrame([(i, "some words", int(i > 5)) for i in range(10)] + [(10, "", 0)], "doc_id bigint, text string, toxic int")
+    evidence = toxicity.find_evidence(table.repartition(20, "doc_id"))
+    assert evidence.documents == (7, 4)
+
+
 @pytest.mark.parametrize("toxic, harmless", [(5, 100), (10, 60), (20, 20), (100, 300)])
 def test_clean_documents_stay_whatever_the_labels(spark, toxic, harmless):
     # The toxic texts have nothing in common, so there is little or no evidence to learn.
