@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.session import checkpoint_dir
 from reelrank.sources.tables import read_table
 
 SEED_WORDS = 3
@@ -127,14 +128,18 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def index_blocks(benchmark: DataFrame) -> list[Broadcast]:
-    """The benchmark as indexes of bounded size, one for a benchmark of up to ``BLOCK_WORDS`` words."""
+def index_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark as indexes of bounded size, one for a benchmark of up to ``BLOCK_WORDS`` words.
+
+    Each is collected only when it is asked for, so the driver holds one at a time.
+    """
     items = benchmark.select("item_id", "text")
     words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = -(-words // BLOCK_WORDS)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
     context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(BenchmarkIndex(sorted(map(tuple, items.where(block == b).collect()), key=str))) for b in range(blocks)]
+    for b in range(blocks):
+        yield context.broadcast(BenchmarkIndex(sorted(map(tuple, items.where(block == b).collect()), key=str)))
 
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -161,8 +166,16 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    for index in index_blocks(benchmark):
+    """The documents that hold no benchmark item, with all their columns.
+
+    Null and empty texts hold none and stay; repeated rows stay or go together.  A
+    benchmark of several blocks takes one pass for each, over what the last one left, so
+    that a task loads one index only.
+    """
+    for number, index in enumerate(index_blocks(benchmark)):
+        if number:
+            checkpoint_dir(docs.sparkSession)
+            docs = docs.checkpoint()
         clean = F.pandas_udf(lambda texts, index=index: pd.Series([next(index.value.matches(t), None) is None for t in texts], dtype=bool), "boolean")
         docs = docs.where(clean("text"))
     return docs

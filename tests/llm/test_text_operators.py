@@ -152,6 +152,17 @@ def test_benchmark_copies_are_found_when_edited(spark):
     assert sorted(r.doc_id for r in decontaminate.without_benchmark(docs, benchmark).collect()) == [2, 3, 4]
 
 
+def test_large_benchmarks_are_searched_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 70)
+    items = [prose(30 + i, 30) for i in range(12)]
+    docs = documents(spark, [*(f"{prose(50 + i)} {item}" for i, item in enumerate(items)), prose(70), None])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert len(list(decontaminate.index_blocks(benchmark))) == 6
+    found = decontaminate.benchmark_copies(docs.where("doc_id IS NOT NULL"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(12)}
+    assert sorted(r.doc_id for r in decontaminate.without_benchmark(docs, benchmark).collect()) == [12, 13]
+
+
 def test_copies_of_items_from_one_template_are_found(spark):
     words = prose(20, 40).split()
     variant = lambda word: " ".join([*words[:20], word, *words[21:]])
