@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.groups import join_per_key, whole_groups
+from reelrank.llm.words import WordCodes
 from reelrank.plans.output import write_and_read
 from reelrank.sources.tables import read_table
 
@@ -99,6 +100,7 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 
 def _stretch_rows(batches, length: int):
+    WordCodes.forget()
     for batch in batches:
         text_a, text_b, texts = batch.column(0), batch.column(1), batch.column(2).to_pylist()
         for lo, hi in byte_slices(texts):

@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from reelrank.llm.components import connected_components
 from reelrank.llm.groups import join_per_key, whole_groups
+from reelrank.llm.words import WordCodes
 from reelrank.plans.output import write_and_read
 from reelrank.sources.tables import read_table
 
@@ -57,6 +58,7 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def _fingerprint_rows(batches, words: int):
+    WordCodes.forget()
     for batch in batches:
         prints = np.array([fingerprint(t, words) for t in batch.column(batch.num_columns - 1).to_pylist()], dtype="u8")
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(prints.view("i8"))], [*batch.schema.names[:-1], "f"])

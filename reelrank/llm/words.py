@@ -54,11 +54,17 @@ class WordCodes:
         self.table: dict[str, object] = {}
         self.passing: list[str] = []
 
+    @staticmethod
+    def forget() -> None:
+        """Free the table that an earlier job left in this process."""
+        if WordCodes.in_use:
+            WordCodes.in_use.table, WordCodes.in_use.passing = {}, []
+            WordCodes.in_use = None
+
     def load(self, texts: Iterable[list[str]]) -> dict[str, object]:
         """The table, once it covers every word of ``texts``."""
         if WordCodes.in_use is not self:
-            if WordCodes.in_use:
-                WordCodes.in_use.table, WordCodes.in_use.passing = {}, []
+            WordCodes.forget()
             WordCodes.in_use = self
         for word in self.passing:
             del self.table[word]

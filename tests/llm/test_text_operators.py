@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reelrank.llm import decontaminate, pieces, quality, repeats, simhash, token_files, toxicity
+from reelrank.llm.words import WordCodes
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, root bigint, f string"
 ODD = ["", None, " ", "  a  b ", "tab\t x\n\n y  z  ", "it's  don't\n", "▁▁ x", "a\u0085 b 12 3.5 !!! 你好 😀😀", "x <|endoftext|> y", "word " * 400]
@@ -175,6 +176,14 @@ def test_copies_of_items_from_one_template_are_found(spark):
     assert 0 not in {r.doc_id for r in decontaminate.without_benchmark(docs, benchmark).collect()}
 
 
+def test_word_tables_are_freed_and_filled_again():
+    first, second = WordCodes(lambda words: [w.upper() for w in words]), WordCodes(lambda words: [len(w) for w in words])
+    assert first.load([["a", "bc"]]) == {"a": "A", "bc": "BC"}
+    assert second.load([["bc"]]) == {"bc": 2} and first.table == {}
+    WordCodes.forget()
+    assert second.table == {} and second.load([["a"]]) == {"a": 1}
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(1)
     texts = [prose(i, 80) for i in range(400)]
