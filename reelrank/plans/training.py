@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import ranking, splits, training
+from reelrank.operators import comparison, ranking, splits, training
 from reelrank.operators.training import FactorParams
 from reelrank.plans import ingest
 from reelrank.plans.output import new_output_path, write_and_read
-from reelrank.sources.model_store import load_model, path_exists, save_model
+from reelrank.sources.model_store import load_model, path_exists, replace_model, save_model
 from reelrank.sources.tables import read_table
 
 
@@ -137,3 +137,24 @@ def refresh_recommendations(spark: SparkSession, base: str, path: str | None = N
     best = ranking.recommend_unrated(*load_model(spark, f"{target}/model"), ratings, k)
     titled = ranking.attach_titles(best, films).select("member_id", "rank", "film_id", "title", "score")
     return write_and_read(titled, "recommendations", f"{target}/recommendations")
+
+
+def promote_model(spark: SparkSession, base: str, path: str | None = None, params: FactorParams = FactorParams()) -> DataFrame:
+    """Train anew and replace the model at ``path`` if the new one is surely better on newly arrived ratings.
+
+    One row with both errors, the gain and its 95 % interval.  A path without a model first
+    gets the given factor tables.  A model that isn't beaten stays untouched.
+    """
+    target = path or new_output_path(spark, "model")
+    if not path_exists(spark, target):
+        save_model(read_table(spark, base, "member_factors"), read_table(spark, base, "film_factors"), target)
+    trained = new_output_path(spark, "trained")
+    save_model(*training.fit_factors(training.training_input(_ratings(spark, base)), params), trained)
+    new = load_model(spark, trained)
+    errors = comparison.member_errors(ingest.ingest_rating_files(spark, base), load_model(spark, target), new)
+    result = comparison.compare_models(write_and_read(errors, "member-errors"))
+    if result.promoted:
+        replace_model(*new, target)
+    return spark.createDataFrame(
+        [result], "events bigint, members bigint, saved_rmse double, new_rmse double, gain double, gain_low double, gain_high double, promoted boolean"
+    )
