@@ -60,6 +60,28 @@ def recommendations_with_titles(member_factors: DataFrame, film_factors: DataFra
     return attach_titles(recs, films).select("member_id", "rank", "film_id", "title", "score")
 
 
+def explain_recommendations(member_factors: DataFrame, film_factors: DataFrame, films: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The k best films of every member, each with the film they liked that resembles it most.
+
+    ``ratings`` holds one row for each rated pair; a film is liked from a rating of 4 on.  The
+    likeness is the cosine of the films' vectors, ties go to the smaller film id, and a film
+    never explains itself.  Without a liked film to compare, the explanation is null.  Only
+    the best film so far of each recommendation leaves a task, however many a member rated.
+    """
+    length = factor_rank(film_factors)
+    vectors = film_factors.where(norm(F.col("features"), length) > 0)
+    liked = ratings.where("rating >= 4").select("member_id", F.col("film_id").alias("because_film_id"))
+    liked = liked.join(vectors.select(F.col("film_id").alias("because_film_id"), F.col("features").alias("_b")), "because_film_id")
+    best = recommend_top_k(member_factors, film_factors, k).join(vectors.select("film_id", F.col("features").alias("_a")), "film_id", "left")
+    # The greatest likeness, then the smallest id; pairs that don't count are null and never win.
+    likeness = F.struct(cosine(F.col("_a"), F.col("_b"), rank=length).alias("similarity"), (-F.col("because_film_id")).alias("id"))
+    counts = F.col("_a").isNotNull() & (F.col("because_film_id") != F.col("film_id"))
+    found = best.join(liked, "member_id", "left").groupBy("member_id", "rank", "film_id").agg(F.max(F.when(counts, likeness)).alias("top"))
+    titled = attach_titles(found.select("*", (-F.col("top.id")).alias("because_film_id")), films)
+    names = films.select(F.col("film_id").alias("because_film_id"), F.col("title").alias("because_title"))
+    return titled.join(names, "because_film_id", "left").select("member_id", "rank", "film_id", "title", "because_film_id", "because_title", F.col("top.similarity").alias("similarity"))
+
+
 def vector_of(factors: DataFrame, key: str, value, what: str) -> list[float]:
     """The one vector of ``value``; fails when it is missing or not unique."""
     rows = factors.where(F.col(key) == F.lit(value)).select("features").take(2)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import diversity, metrics, ranking, scoring, splits
+from reelrank.operators import cleaning, diversity, metrics, ranking, scoring, splits
 from reelrank.sources.model_store import load_model
 from reelrank.sources.tables import read_table
 
@@ -52,6 +52,12 @@ def recommendations_with_titles(spark: SparkSession, base: str, k: int = 10, mod
     return ranking.recommendations_with_titles(mf, ff, read_table(spark, base, "films"), k=k)
 
 
+def explain_recommendations(spark: SparkSession, base: str, k: int = 10, model_path: str | None = None) -> DataFrame:
+    """Why each film is recommended: the film that the member liked and that resembles it most."""
+    ratings, mf, ff = _with_ratings(spark, base, model_path)
+    return ranking.explain_recommendations(mf, ff, read_table(spark, base, "films"), cleaning.latest_rating_per_pair(ratings), k)
+
+
 def diverse_recommendations(spark: SparkSession, base: str, k: int = 10, weight: float = 0.5, model_path: str | None = None) -> DataFrame:
     """k films for every member that score high yet differ in genre."""
     mf, ff = _model(spark, base, model_path)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reelrank.operators.diversity import recommend_diverse
-from reelrank.operators.ranking import recommend_top_k
+from reelrank.operators.ranking import explain_recommendations, recommend_top_k
 from reelrank.plans import model
 from reelrank.sources.tables import read_table
 from tests.conftest import data_dir
@@ -61,3 +61,14 @@ def test_small_and_empty_catalogues(spark):
     assert [tuple(r) for r in recommend_diverse(members, factors, films).collect()] == [(1, 1, 1, 5.0, 0.0)]
     assert recommend_diverse(members, factors.limit(0), films).count() == 0
     assert recommend_diverse(members.limit(0), factors, films).count() == 0
+
+
+def test_explanations_of_odd_cases(spark):
+    factors = [(1, [1.0, 0.0]), (2, [0.9, 0.1]), (3, [0.9, 0.1]), (4, [0.0, 0.0])]
+    films = spark.createDataFrame([(1, "one"), (2, "two")], "film_id bigint, title string")
+    ratings = spark.createDataFrame([(7, 1, 5), (7, 3, 4), (7, 2, 4), (7, 4, 5), (8, 1, 3)], "member_id bigint, film_id bigint, rating int")
+    members = spark.createDataFrame([(7, [1.0, 0.0]), (8, [1.0, 0.0])], "member_id bigint, features array<float>")
+    rows = explain_recommendations(members, spark.createDataFrame(factors, "film_id bigint, features array<float>"), films, ratings).collect()
+    found = {(r.member_id, r.film_id): (r.because_film_id, r.because_title) for r in rows}
+    assert {f: found[7, f] for f in range(1, 5)} == {1: (2, "two"), 2: (3, None), 3: (2, "two"), 4: (None, None)}
+    assert len(found) == len(rows) == 8 and all(found[8, f] == (None, None) for f in range(1, 5))
