@@ -6,7 +6,9 @@ All of these need a score for every (query, candidate) pair; they go through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -18,6 +20,10 @@ from reelrank.operators import blocks
 from reelrank.session import checkpoint_dir
 
 
+#: More than twice the greatest film id.
+_ID_ROOM = Decimal(10**20)
+
+
 def _as_vectors(factors: DataFrame, key: str) -> DataFrame:
     return factors.select(F.col(key).alias("id"), "features")
 
@@ -60,26 +66,43 @@ def recommendations_with_titles(member_factors: DataFrame, film_factors: DataFra
     return attach_titles(recs, films).select("member_id", "rank", "film_id", "title", "score")
 
 
+def _likeness_key(likeness: Column, film: Column) -> Column:
+    """A likeness from -1 to 1 and a film id as one decimal: the greater likeness is greater, then the smaller id.
+
+    Spark keeps the maximum of a decimal in a hash table; that of a struct needs a sort of all
+    rows.  Likenesses are told apart down to 2^-53, the precision of a double near 1.
+    """
+    steps = (likeness * F.lit(2.0**53)).cast("bigint").cast("decimal(16,0)")
+    return steps * F.lit(_ID_ROOM) - film.cast("decimal(19,0)")
+
+
+def _likeness_and_id(key: Column) -> tuple[Column, Column]:
+    """The two values of a ``_likeness_key``."""
+    steps = F.round(key / F.lit(_ID_ROOM)).cast("decimal(16,0)")
+    return steps.cast("double") / F.lit(2.0**53), (steps * F.lit(_ID_ROOM) - key).cast("bigint")
+
+
 def explain_recommendations(member_factors: DataFrame, film_factors: DataFrame, films: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """The k best films of every member, each with the film they liked that resembles it most.
 
     ``ratings`` holds one row for each rated pair; a film is liked from a rating of 4 on.  The
     likeness is the cosine of the films' vectors, ties go to the smaller film id, and a film
-    never explains itself.  Without a liked film to compare, the explanation is null.  Only
-    the best film so far of each recommendation leaves a task, however many a member rated.
+    never explains itself.  Without a liked film to compare, the explanation is null.  A task
+    keeps only the best film so far of each recommendation, however many a member rated.
     """
     length = factor_rank(film_factors)
-    vectors = film_factors.where(norm(F.col("features"), length) > 0)
+    vectors = film_factors.withColumn("_n", norm(F.col("features"), length)).where((F.col("_n") > 0) & (F.col("_n") < float("inf")))
     liked = ratings.where("rating >= 4").select("member_id", F.col("film_id").alias("because_film_id"))
-    liked = liked.join(vectors.select(F.col("film_id").alias("because_film_id"), F.col("features").alias("_b")), "because_film_id")
-    best = recommend_top_k(member_factors, film_factors, k).join(vectors.select("film_id", F.col("features").alias("_a")), "film_id", "left")
-    # The greatest likeness, then the smallest id; pairs that don't count are null and never win.
-    likeness = F.struct(cosine(F.col("_a"), F.col("_b"), rank=length).alias("similarity"), (-F.col("because_film_id")).alias("id"))
+    liked = liked.join(vectors.select(F.col("film_id").alias("because_film_id"), F.col("features").alias("_b"), F.col("_n").alias("_nb")), "because_film_id")
+    best = recommend_top_k(member_factors, film_factors, k).join(vectors.select("film_id", F.col("features").alias("_a"), F.col("_n").alias("_na")), "film_id", "left")
+    # Pairs that don't count are null and never win.
     counts = F.col("_a").isNotNull() & (F.col("because_film_id") != F.col("film_id"))
+    likeness = _likeness_key(cosine(F.col("_a"), F.col("_b"), F.col("_na"), F.col("_nb"), length), F.col("because_film_id"))
     found = best.join(liked, "member_id", "left").groupBy("member_id", "rank", "film_id").agg(F.max(F.when(counts, likeness)).alias("top"))
-    titled = attach_titles(found.select("*", (-F.col("top.id")).alias("because_film_id")), films)
+    similarity, because = _likeness_and_id(F.col("top"))
+    titled = attach_titles(found.select("member_id", "rank", "film_id", similarity.alias("similarity"), because.alias("because_film_id")), films)
     names = films.select(F.col("film_id").alias("because_film_id"), F.col("title").alias("because_title"))
-    return titled.join(names, "because_film_id", "left").select("member_id", "rank", "film_id", "title", "because_film_id", "because_title", F.col("top.similarity").alias("similarity"))
+    return titled.join(names, "because_film_id", "left").select("member_id", "rank", "film_id", "title", "because_film_id", "because_title", "similarity")
 
 
 def vector_of(factors: DataFrame, key: str, value, what: str) -> list[float]:
