@@ -177,19 +177,17 @@ def film_genres(films: DataFrame, genres: DataFrame) -> DataFrame:
 def genre_rating_summary(films: DataFrame, genres: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre: films flagged with it, their valid ratings (1-5), distinct raters and mean rating.
 
-    A film counts under each of its genres.  Ratings are first reduced to one
-    row per (film, member) with a count and a sum, so a hot film or member
-    costs one row per map task before the genre join.
+    A film counts under each of its genres.  Ratings are first summed per member
+    and genre, so that tasks hold a few sums for each member, not one for each
+    rated film, and raters need no distinct count.
     """
     fg = film_genres(films, genres)
-    per_film_member = _valid(ratings).groupBy("film_id", "member_id").agg(
+    films_per_genre = fg.groupBy("genre_id", "genre").agg(F.count(F.lit(1)).alias("films"))
+    per_member = _valid(ratings).join(fg.select("film_id", "genre_id"), "film_id").groupBy("member_id", "genre_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")
     )
-    films_per_genre = fg.groupBy("genre_id", "genre").agg(F.count(F.lit(1)).alias("films"))
-    rated = fg.join(per_film_member, "film_id").groupBy("genre_id").agg(
-        F.sum("_n").alias("ratings"),
-        F.countDistinct("member_id").alias("raters"),
-        (F.sum("_s") / F.sum("_n")).alias("mean_rating"),
+    rated = per_member.groupBy("genre_id").agg(
+        F.sum("_n").alias("ratings"), F.count("member_id").alias("raters"), (F.sum("_s") / F.sum("_n")).alias("mean_rating")
     )
     return films_per_genre.join(rated, "genre_id", "left").select(
         F.col("genre_id").cast("int").alias("genre_id"),

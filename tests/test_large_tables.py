@@ -1,6 +1,6 @@
 """What tasks gather must not grow with the number of ratings."""
 
-from reelrank.operators import ranking
+from reelrank.operators import profile, ranking
 
 RATINGS = "member_id bigint, film_id bigint, rating int, ts bigint"
 FILMS = "film_id bigint, title string, genre_flags array<int>"
@@ -23,3 +23,12 @@ def test_explanations_keep_only_the_best_film_so_far(spark):
     assert [(r.film_id, r.because_film_id, r.because_title, round(r.similarity, 12)) for r in found.collect()] == [(2, 3, "Film 3", round(0.5**0.5, 12))]
     assert [(r.because_film_id, round(r.similarity, 12)) for r in explained(liked(5)).collect()] == [(5, round(-(0.8**0.5), 12))]
     assert [(r.because_film_id, r.similarity) for r in explained(liked(2, 6)).collect()] == [(None, None)]
+
+
+def test_genre_summary_keeps_sums_per_member_not_per_film(spark):
+    films = spark.createDataFrame([(1, "A", [1, 1]), (2, "B", [1, 0])], FILMS)
+    genres = spark.createDataFrame([(0, "Drama"), (1, "Noir")], "genre_id int, genre string")
+    ratings = spark.createDataFrame([(7, 1, 5, 1), (7, 2, 3, 1), (8, 2, 4, 1), (None, 2, 4, 1), (8, 2, 9, 1)], RATINGS)
+    found = profile.genre_rating_summary(films, genres, ratings)
+    assert "keys=[film_id" not in _plan(found)
+    assert sorted(tuple(r) for r in found.collect()) == [(0, "Drama", 2, 4, 2, 4.0), (1, "Noir", 1, 1, 1, 5.0)]
