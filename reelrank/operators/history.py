@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelrank.operators.cleaning import digit, leading, packed
+from reelrank.operators.spreading import spread
 
 DAY_SECONDS = 86400
 #: The first second of the year 10000.
@@ -44,10 +45,12 @@ def rolling_audience(ratings: DataFrame, days: int = 28) -> DataFrame:
 
     Exact without sets: a member counts from the day of a rating until ``days`` later, so
     each stretch of days on which a member counts adds one at its start and takes one away
-    after its end.  Running totals per film give the audience.
+    after its end.  Running totals per film give the audience.  Ratings are dealt out by film
+    and member once, for both the daily counts and the stretches.
     """
     valid = ratings.where(F.col("rating").between(1, 5) & (F.col("ts") > 0) & (F.col("ts") < END_OF_DATES))
-    daily = valid.groupBy("film_id", "member_id", F.floor(F.col("ts") / DAY_SECONDS).cast("int").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    dealt = spread(valid.select("film_id", "member_id", "ts"), "film_id", "member_id")
+    daily = dealt.groupBy("film_id", "member_id", F.floor(F.col("ts") / DAY_SECONDS).cast("int").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     before = F.lag("day").over(Window.partitionBy("film_id", "member_id").orderBy("day"))
     starts = daily.withColumn("start", F.greatest("day", before + days))
     change = lambda day, n, raters: F.struct(day.alias("day"), n.alias("n"), F.lit(raters).alias("raters"))

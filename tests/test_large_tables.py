@@ -1,6 +1,6 @@
 """What tasks gather must not grow with the number of ratings."""
 
-from reelrank.operators import profile, ranking
+from reelrank.operators import history, profile, ranking, spreading
 
 RATINGS = "member_id bigint, film_id bigint, rating int, ts bigint"
 FILMS = "film_id bigint, title string, genre_flags array<int>"
@@ -32,3 +32,22 @@ def test_genre_summary_keeps_sums_per_member_not_per_film(spark):
     found = profile.genre_rating_summary(films, genres, ratings)
     assert "keys=[film_id" not in _plan(found)
     assert sorted(tuple(r) for r in found.collect()) == [(0, "Drama", 2, 4, 2, 4.0), (1, "Noir", 1, 1, 1, 5.0)]
+
+
+def _many_ratings(spark):
+    pairs = spark.range(3000).selectExpr("id % 60 AS member_id", "id % 7 AS film_id", "cast(id % 5 + 1 AS int) AS rating", "id * 9000 + 1 AS ts")
+    return pairs.unionByName(pairs.where("ts % 3 = 1"))
+
+
+def _same_when_spread(monkeypatch, job, tasks):
+    """The result doesn't depend on the rows of a task, and they set the number of partitions."""
+    whole = sorted(map(tuple, job().collect()))
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    found = job()
+    assert f"{tasks}), REPARTITION_BY_NUM" in _plan(found)
+    assert sorted(map(tuple, found.collect())) == whole
+
+
+def test_audiences_of_large_tables_take_more_tasks(spark, monkeypatch):
+    ratings = _many_ratings(spark)
+    _same_when_spread(monkeypatch, lambda: history.rolling_audience(ratings), -(-ratings.count() // 100))
