@@ -1,6 +1,7 @@
 """The nightly refresh, and film neighbours from ratings alone."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +58,13 @@ def test_common_raters_by_brute_force(spark, monkeypatch, block_films, chunk):
     expected = {(a, b): (dense[:, a] @ dense[:, b] / norm[a] / norm[b], common[a, b]) for a in range(60) for b in range(60) if a != b and common[a, b] >= 3}
     assert set(got) == set(expected) and all(got[p] == (pytest.approx(v[0]), v[1]) for p, v in expected.items())
     assert together.films_rated_together(table.limit(0)).count() == 0
+
+
+def test_only_the_best_partners_of_each_film_leave_a_task():
+    rng = np.random.default_rng(3)
+    member, film, second = (a.ravel() for a in np.meshgrid(range(40), range(30), [False, True], indexing="ij"))
+    ratings = np.repeat(rng.integers(1, 6, 40 * 30), 2)
+    rows = pd.DataFrame({"member_id": member, "film_id": film, "place": film, "rating": ratings, "second": second})
+    found = pd.concat(together.pair_kernel(30, 5, 2)([rows[:701], rows[701:]]))
+    assert found.groupby("film_id").size().tolist() == [2] * 30
+    assert (found["common_raters"] == 40).all() and (found["film_id"] != found["similar_film_id"]).all()
