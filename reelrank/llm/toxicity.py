@@ -52,6 +52,7 @@ def count_words(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     The empty word stands for the documents themselves.
     """
+    WordCodes.forget()
     runs_of = lru_cache(maxsize=200_000)(character_runs)
     found = {(run, label): Counter() for run in (False, True) for label in (0, 1)}
 

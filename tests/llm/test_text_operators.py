@@ -253,3 +253,10 @@ def test_empty_tables(spark):
         quality.site_quality(docs, quality.text_evidence(docs, labels), docs.source, docs.lang),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_counting_words_frees_the_table_of_an_earlier_job():
+    codes = WordCodes(lambda words: words)
+    codes.load([["some", "words"]])
+    assert list(toxicity.count_words([])) == []
+    assert WordCodes.in_use is None and not codes.table
