@@ -9,6 +9,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
 from reelrank.operators import blocks
@@ -117,3 +118,30 @@ def test_target_without_vector_gets_no_rank(spark, layout):
         assert got[(qid, 999)] is None
         order = [c for c, _ in _ranked(qv, cs, "dot")]
         assert got[(qid, 20)] == order.index(20) + 1
+
+
+@pytest.mark.parametrize("values", ["different", "equal"])
+@pytest.mark.parametrize("with_seen", [False, True])
+def test_near_best_equals_a_full_ranking(values, with_seen):
+    rng = np.random.default_rng(5)
+    draw = (lambda *size: rng.normal(size=size)) if values == "different" else (lambda *size: rng.integers(0, 3, size).astype("f8"))
+    queries, candidates, k = draw(150, 4), draw(3000, 4), 10
+    queries[3] = 0
+    scores = blocks._seq_dot(queries, candidates)
+    seen = None
+    if with_seen:
+        best = np.sort(np.argsort(-scores, axis=1)[:, :30], axis=1)
+        seen = np.repeat(np.arange(150), 30), best.ravel()
+        scores[seen] = -np.inf
+    order = np.argsort(-scores, axis=1, kind="stable")
+    query, candidate, score = map(np.concatenate, zip(*blocks.near_best(queries, candidates, k, seen=seen)))
+    assert query.tolist() == np.repeat(np.arange(150), k).tolist()
+    assert candidate.tolist() == order[:, :k].ravel().tolist()
+    assert score.tolist() == np.take_along_axis(scores, order[:, :k], axis=1).ravel().tolist()
+    near = scores >= np.take_along_axis(scores, order[:, k - 1 : k], axis=1) - 0.5
+    assert sum(len(found[0]) for found in blocks.near_best(queries, candidates, k, 0.5, seen)) == near.sum()
+
+
+def test_a_catalogue_of_usual_size_is_one_block():
+    layout = blocks.plan_layout(3_000_000, 150_000, 10, 12)
+    assert layout.candidate_blocks == 1 and layout.broadcast
