@@ -383,6 +383,10 @@ def unseen_top_k_kernel(rank: int, k: int):
                 known = (q_ids[which] == skipped[0]) & (c_ids[at] == skipped[1])
                 order = np.argsort(which[known], kind="stable")
                 which, at = which[known][order], at[known][order]
+                if _can_be_rough(q, c):
+                    for query, cand, score in near_best(q, c, k, seen=(which, at)):
+                        yield pd.DataFrame({"q_id": q_ids[query], "c_id": c_ids[cand], "score": score, "pos": _positions(query)})
+                    continue
                 step = max(1, _CHUNK_CELLS // max(1, len(c_ids)))
                 for lo in range(0, len(q_ids), step):
                     s = _seq_dot(q[lo : lo + step], c)
