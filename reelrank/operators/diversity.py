@@ -10,6 +10,7 @@ the result is exact and no more than they leave a task.
 from __future__ import annotations
 
 import sys
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Genres in one number; a float holds all whole numbers of so many bits.
 GENRES_PER_NUMBER = 24
 
+#: Members whose picks leave a task together.
+MEMBERS_PER_FRAME = 1000
+
 _PICKED = "member_id bigint, rank int, film_id bigint, score double, overlap double"
 
 
@@ -62,9 +66,27 @@ def first_of_each_kind(scores: np.ndarray, kind: np.ndarray, k: int) -> np.ndarr
     return np.sort(order[np.arange(len(order)) - begins < k])
 
 
-def _picked_rows(member: int, ids: np.ndarray, scores: np.ndarray, kind: np.ndarray, genres: np.ndarray, k: int, weight: float) -> pd.DataFrame:
+def _picked_rows(members: list, picked: list[tuple]) -> pd.DataFrame:
+    """One frame of what each member was given: film ids, scores and overlaps in order of picking."""
+    ids, scores, overlaps = ([np.asarray(p[i]) for p in picked] for i in range(3))
+    sizes = [len(x) for x in ids]
+    ranks = np.concatenate([np.arange(1, n + 1, dtype="i4") for n in sizes])
+    return pd.DataFrame({"member_id": np.repeat(members, sizes), "rank": ranks, "film_id": np.concatenate(ids), "score": np.concatenate(scores), "overlap": np.concatenate(overlaps)})
+
+
+def _picked(ids: np.ndarray, scores: np.ndarray, kind: np.ndarray, genres: np.ndarray, k: int, weight: float) -> tuple:
     places, overlaps = pick(scores, kind, genres, k, weight)
-    return pd.DataFrame({"member_id": member, "rank": np.arange(1, len(places) + 1, dtype="i4"), "film_id": ids[places], "score": scores[places], "overlap": overlaps})
+    return ids[places], scores[places], overlaps
+
+
+def _near_films(members: np.ndarray, films: np.ndarray, k: int, slack: float):
+    """Each member's place with the films, in ascending order, that score within ``slack`` of the k-th best."""
+    for query, film, score in blocks.near_best(members, films, k, slack):
+        order = np.lexsort((film, query))
+        film, score = film[order], score[order]
+        found, begins = np.unique(query, return_index=True)
+        for member, a, b in zip(found, begins, [*begins[1:], len(query)]):
+            yield member, film[a:b], score[a:b]
 
 
 def _block_rows(batches, rank: int, k: int, weight: float, whole: bool):
@@ -74,27 +96,26 @@ def _block_rows(batches, rank: int, k: int, weight: float, whole: bool):
             films, ids = np.stack([row.c_feats]).reshape(len(row.c_ids), -1).astype("f8"), np.asarray(row.c_ids)
             members = np.stack([row.q_feats]).reshape(len(row.q_ids), -1).astype("f8")
             genres, kind = different_genres(films[:, rank:])
-            least = max(0, len(ids) - k)
-            step = max(1, 256 * 1024 // len(ids))
-            for lo in range(0, len(members), step):
+            near_films = _near_films(members, films[:, :rank], k, weight + 1e-9)
+            while some := list(islice(near_films, MEMBERS_PER_FRAME)):
                 found = []
-                scores = blocks._seq_dot(members[lo : lo + step], films[:, :rank])
-                limits = np.partition(scores, least, axis=1)[:, least] - weight - 1e-9
-                for member, mine, limit in zip(row.q_ids[lo : lo + step], scores, limits):
-                    near = np.flatnonzero(mine >= limit)
-                    if whole:
-                        found.append(_picked_rows(member, ids[near], mine[near], kind[near], genres, k, weight))
-                    else:
-                        near = near[first_of_each_kind(mine[near], kind[near], k)]
-                        found.append(pd.DataFrame({"member_id": member, "film_id": ids[near], "score": mine[near], "genres": list(films[near, rank:])}))
-                yield pd.concat(found)
+                for _, near, scores in some:
+                    may = first_of_each_kind(scores, kind[near], k)
+                    near, scores = near[may], scores[may]
+                    found.append(_picked(ids[near], scores, kind[near], genres, k, weight) if whole else (ids[near], scores, near))
+                asked = np.asarray(row.q_ids)[[member for member, _, _ in some]]
+                if whole:
+                    yield _picked_rows(asked, found)
+                else:
+                    near = np.concatenate([f[2] for f in found])
+                    yield pd.DataFrame({"member_id": np.repeat(asked, [len(f[0]) for f in found]), "film_id": ids[near], "score": np.concatenate([f[1] for f in found]), "genres": list(films[near, rank:])})
 
 
 def _merged_rows(batches, k: int, weight: float):
     for frame in batches:
         for member, ids, scores, numbers in frame.itertuples(index=False):
             genres, kind = different_genres(np.stack(numbers))
-            yield _picked_rows(member, ids, scores, kind, genres, k, weight)
+            yield _picked_rows([member], [_picked(ids, scores, kind, genres, k, weight)])
 
 
 def recommend_diverse(
