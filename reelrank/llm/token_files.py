@@ -23,6 +23,8 @@ from reelrank.plans.output import new_output_path
 from reelrank.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
+#: Marks that often end a word; byte-level tokenizers never join them with the letter before.
+ENDINGS = frozenset(",.;:!?)")
 FILE_SCHEMA = "doc_id bigint, file_offset bigint, n_ids bigint, ids array<int>"
 
 
@@ -38,11 +40,22 @@ class TextEncoder:
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.starts_word[[i for piece, i in vocabulary.items() if piece.startswith("Ġ")]] = True
         self.words = WordCodes(self._code_new)
+        letter = len(self._encode(["a"])[0])
+        apart = self.tokenizer.pre_tokenizer is not None and all(len(self.tokenizer.pre_tokenizer.pre_tokenize_str(f" a{c}")) == 2 for c in ENDINGS)
+        self.endings = {c: self._encode([f"a{c}"])[0][letter:].tobytes() for c in ENDINGS} if apart else {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<i4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _code_new(self, words: list[str]) -> list[bytes]:
+        """Code words without the mark that ends them, as most are known or needed in that form too."""
+        endings, known = self.endings, self.words.table
+        bare = [w[:-1] if w[-1:] in endings and w[-2:-1].isalpha() else w for w in words]
+        new = [w for w in set(bare) if w not in known]
+        codes = dict(zip(new, self._code_whole(new)))
+        return [(codes[b] if b in codes else known[b]) + (endings[w[-1]] if len(b) < len(w) else b"") for b, w in zip(bare, words)]
+
+    def _code_whole(self, words: list[str]) -> list[bytes]:
         """Encode many words as one text: only a word's first token starts with a space."""
         plain = [w for w in words if w and " " not in w and not w[-1].isspace()]
         codes: dict[str, bytes] = {}

@@ -260,3 +260,15 @@ def test_counting_words_frees_the_table_of_an_earlier_job():
     codes.load([["some", "words"]])
     assert list(toxicity.count_words([])) == []
     assert WordCodes.in_use is None and not codes.table
+
+
+def test_words_are_encoded_once_with_and_without_a_final_mark():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read())
+    encoded, whole = [], encoder._code_whole
+    encoder._code_whole = lambda words: encoded.extend(words) or whole(words)
+    # Made-up sentences with marks after letters, digits, spaces and other marks.
+    texts = ["It rained, rained; rained! Then (rained) 7. é, é? ... ,", "a rained. don't, don't: x) ) ?! 12, naïve. naïve"]
+    plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    assert [np.frombuffer(c, "<i4").tolist() for c in encoder.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoded.count("rained") == encoded.count("don't") == 1 and "rained," not in encoded
