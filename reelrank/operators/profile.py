@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.cleaning import clean_members, latest_rating_per_pair
+from reelrank.operators.spreading import lookup, spread
 
 from reelrank.functions.text import release_year
 
@@ -254,10 +255,10 @@ def audience_genres(ratings: DataFrame, films: DataFrame, genres: DataFrame, mem
     Only current ratings count, once under every genre of the film.  ``audience`` is
     null for dimension ``all`` and for members whose value is unknown.  Ratings are
     first summed per member and genre, so the four breakdowns multiply these sums only
-    and raters need no distinct count.
+    and raters need no distinct count.  Tasks hold a bounded number of pairs.
     """
-    rated = latest_rating_per_pair(ratings).select("member_id", "film_id", "rating")
-    per_member = rated.join(film_genres(films, genres), "film_id").groupBy("member_id", "genre_id", "genre").agg(
+    rated = latest_rating_per_pair(spread(ratings, "member_id", "film_id")).select("member_id", "film_id", "rating")
+    per_member = rated.join(lookup(film_genres(films, genres), 64), "film_id").groupBy("member_id", "genre_id", "genre").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")
     )
     bucket = (F.floor(F.col("age") / 5) * 5).cast("int").cast("string")

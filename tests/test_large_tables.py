@@ -1,6 +1,8 @@
 """What tasks gather must not grow with the number of ratings."""
 
-from reelrank.operators import history, profile, ranking, spreading
+import pytest
+
+from reelrank.operators import history, profile, ranking, scoring, spreading
 
 RATINGS = "member_id bigint, film_id bigint, rating int, ts bigint"
 FILMS = "film_id bigint, title string, genre_flags array<int>"
@@ -51,3 +53,25 @@ def _same_when_spread(monkeypatch, job, tasks):
 def test_audiences_of_large_tables_take_more_tasks(spark, monkeypatch):
     ratings = _many_ratings(spark)
     _same_when_spread(monkeypatch, lambda: history.rolling_audience(ratings), -(-ratings.count() // 100))
+
+
+def test_audience_report_of_a_large_table_takes_more_tasks(spark, monkeypatch):
+    ratings = _many_ratings(spark)
+    films = spark.createDataFrame([(i, f"Film {i}", [1, i % 2]) for i in range(7)], FILMS)
+    genres = spark.createDataFrame([(0, "Drama"), (1, "Noir")], "genre_id int, genre string")
+    members = spark.createDataFrame([(i, 20 + i, "F", "artist", "1") for i in range(50)], "member_id bigint, age int, gender string, occupation string, zip_code string")
+    occupations = spark.createDataFrame([("artist",)], "occupation string")
+    _same_when_spread(monkeypatch, lambda: profile.audience_genres(ratings, films, genres, members, occupations).fillna("unknown"), -(-ratings.count() // 100))
+
+
+@pytest.mark.parametrize("strategy", ["drop", "nan"])
+def test_scoring_sorts_no_ratings(spark, monkeypatch, strategy):
+    members = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(50)], "member_id bigint, features array<float>")
+    films = spark.createDataFrame([(i, [float(i), 2.0]) for i in range(5)], "film_id bigint, features array<float>")
+    scored = lambda: scoring.score_with_cold_start(_many_ratings(spark), members, films, strategy)
+    rows = lambda df: sorted(map(str, df.collect()))
+    whole = rows(scored())
+    monkeypatch.setattr(spreading, "LOOKUP_BYTES", 0)
+    found = scored()
+    assert _plan(found).count("ShuffledHashJoin") == 2 and "Sort" not in _plan(found)
+    assert rows(found) == whole
