@@ -73,6 +73,33 @@ def digit(column: str, place: int) -> Column:
     return F.pmod(F.floor(F.col(column) / F.lit(10**place)), F.lit(10)).cast("int")
 
 
+# Numbers below this, and above its negative, leave room for two digits of four bits in a bigint.
+_SHORT = 2**54
+
+
+def latest(first: str, *digits: str) -> Column:
+    """The greatest value of a bigint column with its one-digit numbers, which decide among equals; an aggregate.
+
+    Values of usual size are compared as a bigint, which is many times faster than the
+    decimals that the others need.  ``unpacked`` gives the numbers back.
+    """
+    short = F.col(first).between(-_SHORT, _SHORT - 1)
+    value = F.col(first)
+    for name in digits:
+        value = F.shiftleft(value, 4) + F.col(name)
+    return F.struct(F.max(F.when(short, value)).alias("short"), F.max(F.when(~short, packed(first, *digits))).alias("long"))
+
+
+def unpacked(column: str, digits: int) -> list[Column]:
+    """The bigint of a ``latest`` column and its one-digit numbers."""
+    short, long = f"{column}.short", f"{column}.long"
+    is_long = F.col(short).isNull() | F.coalesce(F.col(long) > 0, F.lit(False))
+    numbers = [F.when(is_long, leading(long, digits)).otherwise(F.shiftright(short, 4 * digits))]
+    for place in reversed(range(digits)):
+        numbers.append(F.when(is_long, digit(long, place)).otherwise(F.shiftright(short, 4 * place).bitwiseAND(F.lit(15)).cast("int")))
+    return numbers
+
+
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """Each member's current rating of each film.
 
@@ -81,11 +108,12 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     partially on the map side, so a pair rated many times costs one row per
     map task in the shuffle.
     """
+    ts, rating = unpacked("_l", 1)
     return (
         valid_ratings(ratings)
         .groupBy("member_id", "film_id")
-        .agg(F.max(packed("ts", "rating")).alias("_l"), F.count(F.lit(1)).alias("times"))
-        .select("member_id", "film_id", digit("_l", 0).alias("rating"), leading("_l", 1).alias("ts"), "times")
+        .agg(latest("ts", "rating").alias("_l"), F.count(F.lit(1)).alias("times"))
+        .select("member_id", "film_id", rating.alias("rating"), ts.alias("ts"), "times")
     )
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelrank.operators import history, profile, ranking, scoring, spreading
+from reelrank.operators import cleaning, history, ingest, profile, ranking, scoring, spreading
 
 RATINGS = "member_id bigint, film_id bigint, rating int, ts bigint"
 FILMS = "film_id bigint, title string, genre_flags array<int>"
@@ -75,3 +75,20 @@ def test_scoring_sorts_no_ratings(spark, monkeypatch, strategy):
     found = scored()
     assert _plan(found).count("ShuffledHashJoin") == 2 and "Sort" not in _plan(found)
     assert rows(found) == whole
+
+
+def test_latest_ratings_hold_any_time(spark):
+    times = [-(2**63), -(2**54) - 1, -(2**54), -1, 0, 1_700_000_000, 2**54 - 1, 2**54, 2**63 - 1]
+    # Film i has the times up to the i-th, the last one with two ratings.
+    rows = [(1, i, 4, t) for i in range(len(times)) for t in times[: i + 1]] + [(1, i, 5, t) for i, t in enumerate(times)]
+    ratings = spark.createDataFrame(rows, RATINGS)
+    current = cleaning.latest_rating_per_pair(ratings).orderBy("film_id").collect()
+    assert [(r.rating, r.ts, r.times) for r in current] == [(5, t, i + 2) for i, t in enumerate(times)]
+    merged = ingest.upsert_ratings(ratings, ratings.where("rating = 4")).orderBy("film_id").collect()
+    assert [(r.rating, r.ts, r.source) for r in merged] == [(4, t, "feed") for t in times]
+
+
+def test_latest_ratings_compare_usual_times_without_decimals(spark):
+    found = cleaning.latest("ts", "rating")
+    usual = spark.createDataFrame([(1, 1, 5, 1_700_000_000)], RATINGS).agg(found.alias("w")).select("w.*")
+    assert usual.schema["short"].dataType.typeName() == "long" and usual.first()["long"] is None
