@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.cleaning import digit, leading, packed
+from reelrank.operators.cleaning import latest, unpacked
 
 _UNSIGNED = r"\A[0-9]+\z"
 CATALOG_FIELDS = 24
@@ -98,16 +98,17 @@ def upsert_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
         "member_id", "film_id", "rating", "ts", folded.cast("int").alias("_feed")
     )
     feed = events.select("member_id", "film_id", "rating", "ts", F.lit(1).alias("_feed"))
+    ts, from_feed, rating = unpacked("_w", 2)
     return (
         table.unionByName(feed)
         .groupBy("member_id", "film_id")
-        .agg(F.max(packed("ts", "_feed", "rating")).alias("_w"))
+        .agg(latest("ts", "_feed", "rating").alias("_w"))
         .select(
             "member_id",
             "film_id",
-            digit("_w", 0).alias("rating"),
-            leading("_w", 2).alias("ts"),
-            F.when(digit("_w", 1) == 1, "feed").otherwise("table").alias("source"),
+            rating.alias("rating"),
+            ts.alias("ts"),
+            F.when(from_feed == 1, "feed").otherwise("table").alias("source"),
         )
     )
 

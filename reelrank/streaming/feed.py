@@ -6,6 +6,7 @@ hands every micro-batch to ``FeedSink``, which writes, under one root folder:
 
 ``events/``      accepted events, each ``(member, film, rating, ts)`` once, with
                  its earliest arrival; partitioned by 30-day period, then ``batch_id``
+``new/``         the same events by batch, from which the batch's other outputs are made
 ``quarantine/``  rejected lines with the reason
 ``late/``        events that arrived more than ``late_after`` seconds after ts
 ``ratings/``     running count per rating value (one small snapshot per batch)
@@ -120,6 +121,7 @@ class FeedSink:
             _write(rejected_rating_lines(parsed), lay.path("quarantine"), batch_id)
             new = self._new_events(spark, parsed, batch_id).persist()
             try:
+                self._store(new, batch_id)
                 if self.ratings:
                     self.ratings.merge(f"batch {batch_id:012d}", new)
                 self._late(new, batch_id)
@@ -131,9 +133,10 @@ class FeedSink:
             parsed.unpersist()
 
     def _new_events(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> DataFrame:
-        events = rating_events(parsed).withColumn("month", F.floor(F.greatest(F.lit(TIMESTAMP_RANGE[0]), F.least(F.lit(TIMESTAMP_RANGE[1]), F.col("ts"))) / PERIOD_SECONDS).cast("bigint"))
+        month = F.floor(F.greatest(F.lit(TIMESTAMP_RANGE[0]), F.least(F.lit(TIMESTAMP_RANGE[1]), F.col("ts"))) / PERIOD_SECONDS).cast("bigint")
+        events = rating_events(parsed).withColumn("month", month)
         root = self.layout.path("events")
-        periods = sorted(r[0] for r in events.select("month").distinct().collect())
+        periods = sorted(r[0] for r in parsed.where(F.col("reason").isNull()).select(month).distinct().collect())
         # Only the folders of the periods this batch touches are listed and read.
         seen_paths = [f"{root}/month={m}" for m in periods if path_exists(spark, f"{root}/month={m}")]
         if seen_paths:
@@ -145,19 +148,19 @@ class FeedSink:
                 .select(*EVENT_KEY)
             )
             events = events.join(seen, EVENT_KEY, "left_anti")
+        # Read back from even files: those of the event store are split by period, and Spark
+        # packs the few large ones among many tiny ones into one task.
+        _write(events.select(*EVENT_SCHEMA.fieldNames()), self.layout.path("new"), batch_id)
+        return spark.read.schema(EVENT_SCHEMA).parquet(f"{self.layout.path('new')}/batch_id={batch_id}")
+
+    def _store(self, new: DataFrame, batch_id: int) -> None:
         (
-            events.withColumn("batch_id", F.lit(batch_id))
-            .select(*STORED_EVENT_SCHEMA.fieldNames())
+            new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "batch_id")
-            .parquet(root)
+            .parquet(self.layout.path("events"))
         )
-        mine = [f"{root}/month={m}/batch_id={batch_id}" for m in periods]
-        mine = [p for p in mine if path_exists(spark, p)]
-        if not mine:
-            return spark.createDataFrame([], STORED_EVENT_SCHEMA)
-        return spark.read.schema(STORED_EVENT_SCHEMA).option("basePath", root).parquet(*mine)
 
     def _late(self, new: DataFrame, batch_id: int) -> None:
         delay = F.col("received_at").cast("long") - F.col("ts")

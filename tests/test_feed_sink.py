@@ -27,3 +27,25 @@ def test_replayed_batch_is_idempotent(spark, tmp_path):
     assert once == twice
     batch = ingest.rating_events(ingest.parse_rating_lines(rows))
     assert once[0] == _rows(batch.select("member_id", "film_id", "rating", "ts", "received_at"))
+
+
+class _PartitionSizes:
+    """Stands in for the ratings table and notes how many events each task gets."""
+
+    def merge(self, label, events):
+        self.sizes = [r[0] for r in events.groupBy(F.spark_partition_id()).count().select("count").collect()]
+
+
+def test_stray_event_times_do_not_put_a_batch_into_one_task(spark, tmp_path):
+    # Made-up lines: most events fall into one period, some clocks are off by years.
+    day = F.when(F.col("id") % 50 == 0, F.col("id") * 10).otherwise(F.lit(20000))
+    line = F.concat_ws("\t", F.col("id"), F.lit(1), F.lit(3), day * 86400 + 1)
+    rows = spark.range(3000).select(F.lit("made-up.tsv").alias("source_file"), F.col("id").alias("line_no"), line.alias("line"), F.timestamp_seconds(F.lit(1.8e9)).alias("received_at"))
+    ratings = _PartitionSizes()
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        feed.FeedSink(feed.FeedLayout(str(tmp_path / "out")), ratings=ratings)(rows, 0)
+    finally:
+        spark.conf.unset(setting)
+    assert sum(ratings.sizes) == 3000 and max(ratings.sizes) < 1000
