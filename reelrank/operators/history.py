@@ -67,22 +67,26 @@ def rolling_audience(ratings: DataFrame, days: int = 28) -> DataFrame:
 def sessions(events: DataFrame, gap: int = 1800) -> DataFrame:
     """Each member's events cut into sittings: an event follows at most ``gap`` seconds after the one before.
 
-    Events are first cut within each hour and the pieces joined afterwards, so a member who
-    never pauses is spread over many tasks.
+    Time is cut into slots so short that all of a member's events in one belong together. Only
+    slots are put in order, so a member who never pauses is spread over many tasks.  Events
+    without a member or a time are left out.
     """
-    hour = events.select("member_id", "film_id", "rating", "ts", F.floor(F.col("ts") / 3600).alias("hour"))
-    within = Window.partitionBy("member_id", "hour").orderBy("ts")
-    new = F.when(F.coalesce(F.col("ts") - F.lag("ts").over(within) > gap, F.lit(True)), F.col("ts"))
-    pieces = hour.withColumn("new", new).withColumn("piece", F.last("new", ignorenulls=True).over(within))
-    ends = pieces.groupBy("member_id", "piece").agg(F.max("ts").alias("end"))
-    by_piece = Window.partitionBy("member_id").orderBy("piece")
-    joined = ends.withColumn("new", F.when(F.coalesce(F.col("piece") - F.lag("end").over(by_piece) > gap, F.lit(True)), F.col("piece")))
-    sittings = joined.select("member_id", "piece", F.last("new", ignorenulls=True).over(by_piece).alias("first_ts"))
+    slot = F.col("ts") - F.pmod(F.col("ts"), F.lit(gap + 1))
+    timed = events.where("member_id IS NOT NULL AND ts IS NOT NULL").select("member_id", "film_id", "rating", "ts", slot.alias("slot"))
+    slots = timed.groupBy("member_id", "slot").agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    by_slot = Window.partitionBy("member_id").orderBy("slot")
+    first = slots.withColumn("first", F.when(F.coalesce(F.col("start") - F.lag("end").over(by_slot) > gap, F.lit(True)), F.col("slot")))
+    sittings = first.select("member_id", "slot", F.last("first", ignorenulls=True).over(by_slot).alias("sitting"))
+    # A sitting is named by its first slot, so only events in later slots have to look it up.
+    placed = timed.join(sittings.where("sitting < slot"), ["member_id", "slot"], "left").withColumn("sitting", F.coalesce("sitting", "slot"))
     # Counting per film first keeps the distinct count from gathering a long sitting.
-    by_film = pieces.join(sittings, ["member_id", "piece"]).groupBy("member_id", "first_ts", "film_id").agg(F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    return by_film.groupBy("member_id", "first_ts").agg(
-        F.max("last").alias("last_ts"), F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("films"), (F.sum("total") / F.sum("n")).alias("mean_rating")
+    by_film = placed.groupBy("member_id", "sitting", "film_id").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
     )
+    totals = by_film.groupBy("member_id", "sitting").agg(
+        F.min("first").alias("first_ts"), F.max("last").alias("last_ts"), F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("films"), (F.sum("total") / F.sum("n")).alias("mean_rating")
+    )
+    return totals.drop("sitting")
 
 
 def daily_changes(current: DataFrame, events: DataFrame) -> DataFrame:

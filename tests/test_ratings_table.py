@@ -1,5 +1,8 @@
 """Versions of the ratings table: whole or absent, readable for good, and the same wherever a run stops."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +81,27 @@ def test_sittings_across_hours_and_members(spark):
     ]
 
 
+@pytest.mark.parametrize("gap", [0, 7, 1800])
+def test_sittings_equal_a_walk_through_the_events(spark, gap):
+    pick = random.Random(gap)
+    events = [(pick.randrange(4), pick.randrange(5), pick.randint(1, 5), pick.randrange(-50, 50) * max(gap, 1) // 3) for _ in range(150)]
+    sittings = []
+    for member, film, rating, ts in sorted(events, key=lambda e: (e[0], e[3])):
+        if not sittings or sittings[-1][0] != member or ts - sittings[-1][1][-1][2] > gap:
+            sittings.append((member, []))
+        sittings[-1][1].append((film, rating, ts))
+    rows = [(m, s[0][2], s[-1][2], len(s), len({e[0] for e in s}), sum(e[1] for e in s) / len(s)) for m, s in sittings]
+    odd = [(None, 1, 5, 10), (1, 1, 5, None), (9, None, 4, 10), (9, None, None, 10), (9, 1, None, 10)]
+    got = history.sessions(spark.createDataFrame(events + odd, COLUMNS), gap).collect()
+    assert sorted(map(tuple, got)) == sorted([*rows, (9, 10, 10, 3, 2, 4 / 3)])
+
+
+def test_single_events_are_not_put_in_order_for_sittings(spark):
+    plan = history.sessions(spark.range(9).selectExpr("id member_id", "id film_id", "3 rating", "id ts"))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all(re.search(r"\], \[member_id#\d+L\], \[slot#\d+L ASC", line) for line in windows)
+
+
 def test_film_entries_take_effect_on_their_date(spark):
     films = spark.createDataFrame([(1, "Old", [0])], "film_id bigint, title string, genre_flags array<int>")
     records = [("a/2024-13-01/2024-02-01.txt", 1, 1, "Second"), ("a/2024-13-01/2024-02-01.txt", 2, 1, "Third"), ("b/2024-01-01.txt", 1, 1, "Late delivery, early date"), ("c/none.txt", 1, 1, "No date"), ("d/2024-03-01", 1, 2, "New film")]
