ranking_metrics: send each member's films as one list, without vectors

Symptom: Finding the ranks of rated films moved every rated pair between tasks five times, most of the way with a vector or a score beside it.
Evidence: ranking_metrics on 6 million ratings shuffled 412 MB of a 0.06 GB input and took 740 CPU seconds a GB. The joins that attach member and film vectors to each pair did most of it.
Fix: A catalogue that fits one block is scored where the ranks are counted, so pairs need no score of their own. Ratings are gathered into one list of different films per member before they travel. Catalogues of several blocks still get their scores from the joins.
Effect: at 1 GB of input CPU 930 -> 750 s, shuffle 2.59 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.28 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 612 -> 372 MB; at 6 GB of input CPU 4396 -> 3524 s, shuffle 15.82 -> 6.73 GB, spill 0.08 -> 0.00 GB, read 1.85 -> 1.69 GB, longest task 77 -> 75 s, peak JVM execution memory of a task 679 -> 643 MB; with hot keys, at 1 GB of input CPU 836 -> 685 s, shuffle 1.81 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.27 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 411 -> 271 MB.

@@ -36,6 +36,8 @@ from pyspark.sql import types as T
 from pyspark import cloudpickle
 from pyspark.sql.window import Window
 
+from reelrank.functions.vectors import cosine, dot
+
 # Ship this module's kernels to Python workers by value, so executors need no
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -131,24 +133,21 @@ def pack_candidates(cands: DataFrame, layout: Layout) -> DataFrame:
     return packed
 
 
-def pack_queries(queries: DataFrame, layout: Layout, with_targets: bool = False) -> DataFrame:
-    """Query blocks ``(qblk, q_ids, q_feats[, t_len, t_ids, t_scores])``.
+def pack_queries(queries: DataFrame, layout: Layout) -> DataFrame:
+    """Query blocks ``(qblk, q_ids, q_feats[, t_len, t_ids[, t_scores]])``.
 
-    ``queries`` has ``id`` and ``features`` and, when ``with_targets``, the
-    arrays ``t_ids`` and ``t_scores``: candidates whose rank the caller wants.
+    ``queries`` has ``id`` and ``features`` and, if the caller wants the rank of some
+    candidates, the array ``t_ids``; ``t_scores`` holds their scores if blocks need them.
     """
-    fields = ["id", "features"] + (["t_ids", "t_scores"] if with_targets else [])
+    fields = [c for c in ("id", "features", "t_ids", "t_scores") if c in queries.columns]
     cols = [
         "qblk",
         F.transform("_q", lambda x: x["id"]).alias("q_ids"),
         F.flatten(F.transform("_q", lambda x: x["features"])).alias("q_feats"),
     ]
-    if with_targets:
-        cols += [
-            F.transform("_q", lambda x: F.size(x["t_ids"])).alias("t_len"),
-            F.flatten(F.transform("_q", lambda x: x["t_ids"])).alias("t_ids"),
-            F.flatten(F.transform("_q", lambda x: x["t_scores"])).alias("t_scores"),
-        ]
+    if "t_ids" in fields:
+        cols.append(F.transform("_q", lambda x: F.size(x["t_ids"])).alias("t_len"))
+        cols += [F.flatten(F.col(f"_q.{c}")).alias(c) for c in fields[2:]]
     packed = (
         queries.withColumn("qblk", _block_of("id", layout.query_blocks))
         .groupBy("qblk")
@@ -333,11 +332,8 @@ def _iter_blocks(batches, rank: int, with_targets: bool):
             targets = None
             if with_targets:
                 lens = np.asarray(row.t_len, dtype=np.int64)
-                targets = (
-                    np.concatenate([[0], np.cumsum(lens)]),
-                    np.asarray(row.t_ids, dtype=np.int64),
-                    np.asarray(row.t_scores, dtype=np.float64),
-                )
+                t_scores = np.asarray(row.t_scores, dtype=np.float64) if "t_scores" in pdf else None
+                targets = (np.concatenate([[0], np.cumsum(lens)]), np.asarray(row.t_ids, dtype=np.int64), t_scores)
             yield q_ids, q, c_ids, c, targets
 
 
@@ -427,9 +423,10 @@ def all_pairs_kernel(rank: int, metric: str, with_rank: bool):
 
 
 def ahead_kernel(rank: int, metric: str):
-    """Per block pair: for each target (query, candidate, score), how many
-    candidates of the block come before it (higher score, or equal score and
-    lower id).  The target itself is never counted."""
+    """Per block pair: for each target (query, candidate), how many candidates of
+    the block come before it (higher score, or equal score and lower id).  The
+    target itself is never counted.  Targets without given scores are scored here;
+    those that are not in the block then have none."""
 
     def run(batches):
         for q_ids, q, c_ids, c, (offs, t_ids, t_scores) in _iter_blocks(batches, rank, True):
@@ -449,12 +446,11 @@ def ahead_kernel(rank: int, metric: str):
                     a, b = offs[lo + j], offs[lo + j + 1]
                     if a == b:
                         continue
-                    row, tsc, tid = s[j], t_scores[a:b], t_ids[a:b]
+                    row, tid, mine = s[j], t_ids[a:b], inside[a:b]
+                    own_score = row[pos[a:b]]
+                    tsc = np.where(mine, own_score, np.nan) if t_scores is None else t_scores[a:b]
                     lo_i = np.searchsorted(srt[j], tsc, side="left")
                     hi_i = np.searchsorted(srt[j], tsc, side="right")
-                    own_pos = pos[a:b]
-                    mine = inside[a:b]
-                    own_score = row[own_pos]
                     # Candidates scoring strictly higher; the target itself never counts.
                     ahead = (n - hi_i) - (mine & (own_score > tsc))
                     # Equal scores other than the target itself: lower ids come first.
@@ -596,6 +592,20 @@ def all_pairs(
     return scored.select(*cols)
 
 
+def _scored_targets(queries: DataFrame, cands: DataFrame, targets: DataFrame, metric: str, rank: int) -> DataFrame:
+    """Per query its targets and their scores, for blocks that don't hold a target's vector."""
+    pairs = (
+        targets.select("q_id", "c_id")
+        .distinct()
+        .join(queries.select(F.col("id").alias("q_id"), F.col("features").alias("_q")), "q_id")
+        .join(cands.select(F.col("id").alias("c_id"), F.col("features").alias("_c")), "c_id", "left")
+    )
+    score = (cosine if metric == "cosine" else dot)(F.col("_q"), F.col("_c"), rank=rank)
+    scored = pairs.select("q_id", "c_id", F.coalesce(score, F.lit(float("nan"))).alias("score"))
+    per_query = scored.groupBy("q_id").agg(F.collect_list(F.struct("c_id", "score")).alias("_t"))
+    return per_query.select("q_id", F.col("_t.c_id").alias("t_ids"), F.col("_t.score").alias("t_scores"))
+
+
 def target_ranks(
     queries: DataFrame,
     cands: DataFrame,
@@ -608,23 +618,19 @@ def target_ranks(
 ) -> DataFrame:
     """1-based rank of given (query, candidate) pairs in the query's full ranking.
 
-    ``targets`` has ``q_id``, ``c_id`` and ``score`` (the pair's own score, as
-    ``functions.vectors.dot`` gives it).  A target with a null score (its
-    candidate has no vector) gets a null rank.  The rank is one plus the number of candidates that beat the
-    target, counted block by block and summed, so no ranking is materialised.
+    ``targets`` has ``q_id`` and ``c_id``; repeated pairs count once.  A target whose
+    candidate has no vector gets a null rank.  The rank is one plus the number of candidates
+    that beat the target, counted block by block and summed, so no ranking is materialised.
     Output ``(q_id, c_id, rank)``.
     """
     n_q, n_c, rank, par = _sizes(queries, cands, rank)
     layout = plan_layout(n_q, n_c, rank, par, query_block, candidate_block, broadcast_limit)
-    scored = targets.select("q_id", "c_id", F.coalesce(F.col("score"), F.lit(float("nan"))).alias("score"))
-    per_query = scored.groupBy("q_id").agg(F.collect_list(F.struct("c_id", "score")).alias("_t"))
-    q = queries.join(per_query, queries["id"] == per_query["q_id"], "inner").select(
-        "id",
-        "features",
-        F.transform("_t", lambda x: x["c_id"]).alias("t_ids"),
-        F.transform("_t", lambda x: x["score"]).alias("t_scores"),
-    )
-    pairs = block_pairs(pack_queries(q, layout, with_targets=True), pack_candidates(cands, layout), layout)
+    if layout.candidate_blocks == 1:
+        per_query = targets.groupBy("q_id").agg(F.collect_set("c_id").alias("t_ids"))
+    else:
+        per_query = _scored_targets(queries, cands, targets, metric, rank)
+    q = queries.join(per_query, queries["id"] == per_query["q_id"]).drop("q_id")
+    pairs = block_pairs(pack_queries(q, layout), pack_candidates(cands, layout), layout)
     ahead = pairs.mapInPandas(ahead_kernel(rank, metric), _AHEAD_SCHEMA)
     if layout.candidate_blocks > 1:
         ahead = ahead.groupBy("q_id", "c_id").agg(F.min("ahead").alias("_unranked"), F.sum("ahead").alias("ahead")).select(

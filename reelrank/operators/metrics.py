@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelrank.functions.vectors import dot, factor_rank
+from reelrank.functions.vectors import factor_rank
 from reelrank.operators import blocks
 from reelrank.operators.ranking import nearest_to, recommend_top_k, vector_of
 from reelrank.operators.scoring import actual_vs_predicted
@@ -71,19 +71,11 @@ def relevant_ranks(relevant: DataFrame, member_factors: DataFrame, film_factors:
     factors are left out; a relevant film without factors gets a null rank.
     Output ``(member_id, film_id, rank)``, one row per distinct pair.
     """
-    pairs = (
-        relevant.select("member_id", "film_id")
-        .distinct()
-        .join(member_factors.select("member_id", F.col("features").alias("_mf")), "member_id")
-        .join(film_factors.select("film_id", F.col("features").alias("_ff")), "film_id", "left")
-    )
-    # Every relevant pair is a target; a film without factors has a null score and gets no rank.
-    targets = pairs.select(
-        F.col("member_id").alias("q_id"), F.col("film_id").alias("c_id"), dot(F.col("_mf"), F.col("_ff"), factor_rank(film_factors)).alias("score")
-    )
+    # Every relevant pair is a target; a film without factors gets no rank.
+    targets = relevant.select(F.col("member_id").alias("q_id"), F.col("film_id").alias("c_id"))
     queries = member_factors.select(F.col("member_id").alias("id"), "features")
     cands = film_factors.select(F.col("film_id").alias("id"), "features")
-    return blocks.target_ranks(queries, cands, targets).select(
+    return blocks.target_ranks(queries, cands, targets, rank=factor_rank(film_factors)).select(
         F.col("q_id").alias("member_id"), F.col("c_id").alias("film_id"), "rank"
     )
 

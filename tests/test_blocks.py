@@ -120,6 +120,24 @@ def test_target_without_vector_gets_no_rank(spark, layout):
         assert got[(qid, 20)] == order.index(20) + 1
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_repeated_targets_count_once_and_unknown_queries_are_left_out(spark, layout):
+    qs, cs = _vectors(11, 5), _vectors(12, 9, start=20)
+    pairs = [(qid, cid) for (qid, _), (cid, _) in itertools.product(qs, cs[2:])]
+    tdf = spark.createDataFrame([*pairs, *pairs, (77, 22), (1, 999)], "q_id bigint, c_id bigint")
+    got = [tuple(r) for r in blocks.target_ranks(_df(spark, qs), _df(spark, cs), tdf, **layout).collect()]
+    want = {(qid, cid, 1 + [c for c, _ in _ranked(dict(qs)[qid], cs, "dot")].index(cid)) for qid, cid in pairs}
+    assert set(got) == want | {(1, 999, None)} and len(got) == len(want) + 1
+
+
+def test_targets_travel_without_vectors(spark):
+    targets = spark.createDataFrame([(1, 2)], "q_id bigint, c_id bigint")
+    ranks = blocks.target_ranks(_df(spark, _vectors(1, 3)), _df(spark, _vectors(2, 4)), targets)
+    plan = ranks._jdf.queryExecution().optimizedPlan().toString()
+    # One join gives each query its list of targets, the other brings the blocks together.
+    assert plan.count("Join Inner") == 2 and "Join LeftOuter" not in plan
+
+
 @pytest.mark.parametrize("values", ["different", "equal"])
 @pytest.mark.parametrize("with_seen", [False, True])
 def test_near_best_equals_a_full_ranking(values, with_seen):
