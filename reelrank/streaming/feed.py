@@ -6,7 +6,6 @@ hands every micro-batch to ``FeedSink``, which writes, under one root folder:
 
 ``events/``      accepted events, each ``(member, film, rating, ts)`` once, with
                  its earliest arrival; partitioned by 30-day period, then ``batch_id``
-``new/``         the same events by batch, from which the batch's other outputs are made
 ``quarantine/``  rejected lines with the reason
 ``late/``        events that arrived more than ``late_after`` seconds after ts
 ``ratings/``     running count per rating value (one small snapshot per batch)
@@ -33,7 +32,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -90,6 +89,11 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8) -
     )
 
 
+def _period() -> Column:
+    """The 30-day period of ``ts``; times that no date can hold count to the first or last one."""
+    return F.floor(F.greatest(F.lit(TIMESTAMP_RANGE[0]), F.least(F.lit(TIMESTAMP_RANGE[1]), F.col("ts"))) / PERIOD_SECONDS).cast("bigint")
+
+
 def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The snapshot written by the previous batch (batch ids are consecutive); reading fails if it is gone."""
     if batch_id == 0:
@@ -116,27 +120,34 @@ class FeedSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lay = self.layout
+        # Lets Spark pack the new events into as few tasks, and so files, as their size needs.
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         parsed = parse_rating_lines(batch).persist()
         try:
             _write(rejected_rating_lines(parsed), lay.path("quarantine"), batch_id)
-            new = self._new_events(spark, parsed, batch_id).persist()
+            newest = self._newest_by_period(parsed)
+            new = self._new_events(spark, parsed, sorted(newest), batch_id).persist()
             try:
-                self._store(new, batch_id)
                 if self.ratings:
                     self.ratings.merge(f"batch {batch_id:012d}", new)
                 self._late(new, batch_id)
                 self._running_counts(spark, new, batch_id)
-                self._hourly(spark, parsed, new, batch_id)
+                self._hourly(spark, parsed, new, max((ts for ts in newest.values() if ts is not None), default=None), batch_id)
+                # Last, since Spark drops kept rows that were read from a folder once it is written to.
+                self._store(new, batch_id)
             finally:
                 new.unpersist()
         finally:
             parsed.unpersist()
 
-    def _new_events(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> DataFrame:
-        month = F.floor(F.greatest(F.lit(TIMESTAMP_RANGE[0]), F.least(F.lit(TIMESTAMP_RANGE[1]), F.col("ts"))) / PERIOD_SECONDS).cast("bigint")
-        events = rating_events(parsed).withColumn("month", month)
+    def _newest_by_period(self, parsed: DataFrame) -> dict[int, int | None]:
+        """The greatest event time in each period of the batch, or None if all clocks were broken."""
+        ts = F.when(F.col("ts").between(*TIMESTAMP_RANGE), F.col("ts"))
+        return dict(parsed.where(F.col("reason").isNull()).groupBy(_period().alias("month")).agg(F.max(ts)).collect())
+
+    def _new_events(self, spark: SparkSession, parsed: DataFrame, periods: list[int], batch_id: int) -> DataFrame:
+        events = rating_events(parsed).withColumn("month", _period())
         root = self.layout.path("events")
-        periods = sorted(r[0] for r in parsed.where(F.col("reason").isNull()).select(month).distinct().collect())
         # Only the folders of the periods this batch touches are listed and read.
         seen_paths = [f"{root}/month={m}" for m in periods if path_exists(spark, f"{root}/month={m}")]
         if seen_paths:
@@ -148,10 +159,7 @@ class FeedSink:
                 .select(*EVENT_KEY)
             )
             events = events.join(seen, EVENT_KEY, "left_anti")
-        # Read back from even files: those of the event store are split by period, and Spark
-        # packs the few large ones among many tiny ones into one task.
-        _write(events.select(*EVENT_SCHEMA.fieldNames()), self.layout.path("new"), batch_id)
-        return spark.read.schema(EVENT_SCHEMA).parquet(f"{self.layout.path('new')}/batch_id={batch_id}")
+        return events.select(*EVENT_SCHEMA.fieldNames())
 
     def _store(self, new: DataFrame, batch_id: int) -> None:
         (
@@ -181,7 +189,7 @@ class FeedSink:
             by_film = prev.unionByName(by_film).groupBy("film_id").agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"))
         _write(by_film, lay.path("films"), batch_id)
 
-    def _hourly(self, spark: SparkSession, parsed: DataFrame, new: DataFrame, batch_id: int) -> None:
+    def _hourly(self, spark: SparkSession, parsed: DataFrame, new: DataFrame, newest: int | None, batch_id: int) -> None:
         lay = self.layout
         prev = _previous(spark, lay.path("marks"), batch_id)
         prev_mark = prev.first()["mark"] if prev is not None else None
@@ -193,7 +201,6 @@ class FeedSink:
         marks = per_file.select(
             "received_at",
             F.greatest(start, F.max("_m").over(earlier)).alias("_mark"),
-            F.greatest(start, F.max("_m").over(Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, 0))).alias("_upto"),
         )
         counted = new.join(F.broadcast(marks), "received_at", "left").where(
             F.col("_mark").isNull() | (F.col("ts") >= F.col("_mark") - self.lateness_limit)
@@ -202,8 +209,7 @@ class FeedSink:
             F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")
         )
         _write(partial, lay.path("hourly"), batch_id)
-        new_mark = marks.agg(F.max("_upto")).first()[0]
-        mark = new_mark if new_mark is not None else prev_mark
+        mark = max((ts for ts in (prev_mark, newest) if ts is not None), default=None)
         spark.createDataFrame([(mark,)], "mark bigint").write.mode("overwrite").parquet(f"{lay.path('marks')}/batch_id={batch_id}")
 
 

@@ -49,3 +49,17 @@ def test_stray_event_times_do_not_put_a_batch_into_one_task(spark, tmp_path):
     finally:
         spark.conf.unset(setting)
     assert sum(ratings.sizes) == 3000 and max(ratings.sizes) < 1000
+
+
+def test_a_batch_is_stored_once_and_the_newest_time_carries_over(spark, tmp_path):
+    # Made-up lines: the second batch has only a broken clock, the third nothing to accept.
+    times = [[5_000_000, 9_000_000], [9223372036854775807], []]
+    sink = feed.FeedSink(feed.FeedLayout(str(tmp_path / "out")))
+    for i, batch in enumerate(times):
+        lines = [("made-up.tsv", n, f"1\t{n}\t3\t{ts}") for n, ts in enumerate(batch)] + [("made-up.tsv", 99, "")]
+        rows = spark.createDataFrame(lines, "source_file string, line_no bigint, line string")
+        sink(rows.withColumn("received_at", F.timestamp_seconds(F.lit(10_000_000 + i))), i)
+        assert spark.read.parquet(f"{tmp_path}/out/marks/batch_id={i}").first().mark == 9_000_000
+    assert feed.events(spark, str(tmp_path / "out")).count() == 3
+    stored = [d.name for d in (tmp_path / "out").iterdir() if "received_at" in spark.read.parquet(str(d)).columns]
+    assert sorted(stored) == ["events", "late", "quarantine"]
